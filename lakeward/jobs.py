@@ -8,6 +8,7 @@ loaded build what they need from the delivered tables themselves.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeward.plans import reports
 from lakeward.plans import gold as gold_plan
@@ -124,3 +125,189 @@ shipping_delay_distribution = _report("shipping_delay_distribution")
 approx_monthly_distinct_customers = _report("approx_monthly_distinct_customers")
 approx_line_sales_quantiles = _report("approx_line_sales_quantiles")
 approx_top_products_by_lines = _report("approx_top_products_by_lines")
+
+
+# --- landing, typing and audit ---------------------------------------------------
+
+def land_staging_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.sources.csv_files import land_csv_lines
+    from lakeward.sources.feed import read_csv_lines
+    staged, _ = land_csv_lines(read_csv_lines(spark, source_dir))
+    return staged
+
+
+def manifest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.audit import manifest_reconciliation as reconcile
+    from lakeward.sources.feed import read_csv_lines, read_extract_records, read_manifest
+    return reconcile(read_manifest(spark, source_dir), read_extract_records(spark, source_dir),
+                     read_csv_lines(spark, source_dir))
+
+
+def file_arrival_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.audit import file_arrival_check as check
+    from lakeward.sources.feed import read_manifest
+    return check(read_manifest(spark, source_dir))
+
+
+def domain_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.audit import domain_value_profile as profile
+    from lakeward.sources.feed import read_extract_records
+    return profile(read_extract_records(spark, source_dir))
+
+
+def quarantine_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.audit import quarantine_by_column as by_column
+    return by_column(warehouse_for(spark, source_dir).quarantine)
+
+
+def rule_failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.audit import rule_failure_summary as summary
+    return summary(spark, silver_plan.rejects(warehouse_for(spark, source_dir).latest))
+
+
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.audit import layer_reconciliation as reconcile
+    w = warehouse_for(spark, source_dir)
+    return reconcile(spark, w.staged, w.quarantine, w.bronze, w.silver, silver_plan.rejects(w.latest), w.gold.fact)
+
+
+# --- bronze variants ---------------------------------------------------------------
+
+def last_loaded_file(spark: SparkSession, source_dir: str) -> str:
+    """The extract file loaded last (latest arrival, then name)."""
+    from lakeward.sources.feed import extract_files, read_extract_records
+    row = extract_files(read_extract_records(spark, source_dir)).orderBy(
+        F.desc("received_at"), F.desc("file_name")).select("file_name").first()
+    return row["file_name"]
+
+
+def bronze_new_versions_for_batch(spark: SparkSession, source_dir: str, file_name: str | None = None) -> DataFrame:
+    """New versions of one file (by default the file loaded last) against all earlier loads."""
+    from lakeward.plans.bronze import new_versions_for_file
+    w = warehouse_for(spark, source_dir)
+    return new_versions_for_file(w.typed, file_name or last_loaded_file(spark, source_dir))
+
+
+def batch_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.bronze import batch_load_summary as summary
+    w = warehouse_for(spark, source_dir)
+    return summary(w.typed_all, w.bronze)
+
+
+def load_bronze_compare_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.bronze import compare_latest_versions, number_versions
+    w = warehouse_for(spark, source_dir)
+    return number_versions(compare_latest_versions(w.typed), w.load_time).select(*BRONZE_COLUMNS)
+
+
+def load_bronze_fail_fast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze as a fail-fast load leaves it: the files before the first untypable record."""
+    from lakeward.plans.pipeline import LoadError, WarehouseLoader, WarehouseStore
+    from lakeward.plans.warehouse import new_root
+    from lakeward.sources.feed import read_extract_records
+    store = WarehouseStore(spark, new_root(spark, "fail-fast"))
+    loader = WarehouseLoader(store, on_error="fail")
+    try:
+        loader.load_bronze(read_extract_records(spark, source_dir))
+    except LoadError:
+        pass
+    bronze = loader.bronze()
+    if bronze is None:
+        return spark.createDataFrame([], warehouse_for(spark, source_dir).bronze.select(*BRONZE_COLUMNS).schema)
+    return bronze.select(*BRONZE_COLUMNS)
+
+
+# --- history -----------------------------------------------------------------------
+
+def row_version_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.history import row_version_timeline as timeline
+    return timeline(warehouse_for(spark, source_dir).bronze)
+
+
+def midpoint_moment(spark: SparkSession, source_dir: str, fraction: float = 0.5):
+    """A moment ``fraction`` of the way through the feed's arrival span."""
+    from lakeward.sources.feed import read_extract_records
+    row = read_extract_records(spark, source_dir).agg(
+        F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    return row["lo"] + (row["hi"] - row["lo"]) * fraction
+
+
+def silver_as_of(spark: SparkSession, source_dir: str, moment=None) -> DataFrame:
+    from lakeward.plans.history import silver_as_of as as_of
+    return as_of(warehouse_for(spark, source_dir).bronze, moment or midpoint_moment(spark, source_dir))
+
+
+def silver_change_feed(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    from lakeward.plans.history import silver_change_feed as change_feed
+    start = start or midpoint_moment(spark, source_dir, 0.5)
+    end = end or midpoint_moment(spark, source_dir, 0.75)
+    return change_feed(warehouse_for(spark, source_dir).bronze, start, end)
+
+
+def measure_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.history import measure_corrections as corrections
+    return corrections(warehouse_for(spark, source_dir).bronze)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.history import late_arrivals as late
+    w = warehouse_for(spark, source_dir)
+    return late(w.silver, w.bronze)
+
+
+def silver_growth_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.history import silver_growth_by_file as growth
+    from lakeward.sources.feed import extract_files
+    w = warehouse_for(spark, source_dir)
+    return growth(w.bronze, extract_files(w.staged))
+
+
+def materialize_gold_stable_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.history import stable_customer_dimension
+    return stable_customer_dimension(warehouse_for(spark, source_dir).bronze)
+
+
+# --- silver variants and layout ------------------------------------------------------
+
+def load_silver_ignore_case(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse_for(spark, source_dir)
+    return silver_plan.refine(w.latest, w.load_time, ignore_case=True)
+
+
+def cluster_silver_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.layout import write_clustered_silver
+    from lakeward.plans.warehouse import new_root
+    w = warehouse_for(spark, source_dir)
+    stored = write_clustered_silver(w.silver, new_root(spark, "clustered") + "/silver")
+    return stored.select(*[c for c in w.silver.columns if c != "dwh_create_date"])
+
+
+def silver_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver kept by merges: the first half of the feed, then the rest, each merged by row_id."""
+    from lakeward.plans.merge import SilverMerger
+    from lakeward.plans.pipeline import WarehouseLoader, WarehouseStore
+    from lakeward.plans.warehouse import new_root
+    from lakeward.sources.feed import read_extract_records
+    store = WarehouseStore(spark, new_root(spark, "upsert"))
+    loader, merger = WarehouseLoader(store), SilverMerger(store)
+    records = read_extract_records(spark, source_dir)
+    half = midpoint_moment(spark, source_dir)
+    for part in (records.where(F.col("received_at") <= F.lit(half)), records):
+        loader.load_bronze(part)
+        merger.merge_pending()
+    return store.read("silver")
+
+
+def run_load_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every delivered file (extracts and hand-made CSV files) and return the load log."""
+    from lakeward.plans.cycle import run_load_cycle as cycle
+    from lakeward.plans.warehouse import new_root
+    return cycle(spark, source_dir, new_root(spark, "cycle"))
+
+
+def load_timing_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds taken by the staging, bronze and silver loads, a bronze reload, gold and the reports."""
+    from lakeward.plans.timing import load_timings
+    from lakeward.plans.warehouse import new_root
+    from lakeward.sources.feed import read_extract_records
+    return load_timings(spark, read_extract_records(spark, source_dir), new_root(spark, "timing"))

@@ -72,3 +72,29 @@ def value_tiers(df: DataFrame, order_by: Sequence[Column | str], name: str, tier
     total = numbered.count()  # one scalar; the numbered rows come from the checkpoint
     return (numbered.withColumn(name, tier_of(F.col("__tier_pos"), F.lit(total), tiers))
             .drop("__tier_pos"))
+
+
+def running_totals(df: DataFrame, order_by: Sequence[Column | str], values: Sequence[str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_running``: the sum of ``value`` over all rows up to this one in ``order_by``.
+
+    A distributed prefix sum: rows are range-partitioned and checkpointed, each
+    partition sums its rows locally in order, and each row adds the totals of the
+    partitions before it. The order must be total.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = (df.repartitionByRange(_partitions(df, num_partitions), *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn(_PID, F.spark_partition_id())
+              .withColumn(_POS, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ranged.groupBy(_PID).agg(*[F.sum(v).alias(f"__tot_{v}") for v in values])
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, *[F.sum(f"__tot_{v}").over(before).alias(f"__off_{v}") for v in values])
+    out = ranged.join(F.broadcast(offsets), _PID, "left")
+    for v in values:
+        out = out.withColumn(f"{v}_running", F.sum(v).over(local) + F.coalesce(F.col(f"__off_{v}"),
+                                                                              F.lit(0).cast(df.schema[v].dataType)))
+    return out.drop(_PID, _POS, *[f"__off_{v}" for v in values])

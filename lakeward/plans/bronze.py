@@ -58,13 +58,15 @@ def bronze_rows(bronze: DataFrame) -> DataFrame:
 def new_versions_for_file(typed: DataFrame, file_name: str) -> DataFrame:
     """Typed versions of one file that no earlier-loaded file holds.
 
-    History is every typed record of files ahead of ``file_name`` in load order.
+    History is every typed record of files ahead of ``file_name`` in load order,
+    narrowed first to the lines the file holds.
     """
     target = typed.where(F.col("file_name") == file_name)
     first = target.select("received_at").first()
     if first is None:
         return target.select(*BUSINESS_COLUMNS)
     earlier = typed.where(loaded_before(first["received_at"], file_name))
+    earlier = earlier.join(target.select("row_id").distinct(), "row_id", "left_semi")
     firsts = first_versions(target, BUSINESS_COLUMNS, TEXT_COLUMNS, ARRIVAL)
     known = earlier.select(*version_key(earlier, BUSINESS_COLUMNS, TEXT_COLUMNS)).distinct()
     probe = firsts.select("*", *version_key(firsts, BUSINESS_COLUMNS, TEXT_COLUMNS))
@@ -136,3 +138,40 @@ def compare_latest_versions(typed: DataFrame, max_rounds: int = 20) -> DataFrame
     candidates = per_file.join(prev_latest, ["row_id", "file_name"])
     new = candidates.where(F.col("__prev").isNull() | (F.col("__vk") != F.col("__prev")))
     return new.select(*LOAD_ORDER, "record_no", *BUSINESS_COLUMNS)
+
+
+def batch_load_summary(typed_all: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per extract file: records split into quarantined, already stored, appended and in-file repeats.
+
+    Records are first counted per (file, version), so copies collapse map-side;
+    each version meets its first delivery in bronze through a null-safe join on
+    the comparison values, which adaptive execution splits if one version is hot.
+    """
+    files = typed_all.groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("records"),
+        F.count_if(F.size("__failed_columns") > 0).alias("quarantined"))
+    typed = typed_all.where(F.size("__failed_columns") == 0)
+    keys = [f"__vk_{c}" for c in BUSINESS_COLUMNS]
+    per_version = (typed.select("file_name", *version_key(typed, BUSINESS_COLUMNS, TEXT_COLUMNS))
+                   .groupBy("file_name", *keys).agg(F.count(F.lit(1)).alias("__n")))
+    firsts = bronze.select(F.col("source_file").alias("__first_file"),
+                           *version_key(bronze, BUSINESS_COLUMNS, TEXT_COLUMNS))
+    firsts = firsts.select("__first_file", *[F.col(k).alias(f"__b{k}") for k in keys])
+    joined = per_version.join(firsts, [per_version[k].eqNullSafe(firsts[f"__b{k}"]) for k in keys])
+    is_new = F.col("__first_file") == F.col("file_name")
+    counts = joined.groupBy("file_name").agg(
+        F.sum(F.when(~is_new, F.col("__n")).otherwise(0)).alias("already_stored"),
+        F.count_if(is_new).alias("appended"),
+        F.sum(F.when(is_new, F.col("__n") - 1).otherwise(0)).alias("in_file_repeats"))
+    line_first = bronze.groupBy("row_id").agg(F.min(F.struct("source_received_at", "source_file")).alias("__f"))
+    kinds = bronze.select("row_id", "source_file").join(line_first, "row_id")
+    first_of_line = F.col("__f.source_file") == F.col("source_file")
+    ids = kinds.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count_distinct(F.when(first_of_line, F.col("row_id"))).alias("new_row_ids"),
+        F.count_distinct(F.when(~first_of_line, F.col("row_id"))).alias("changed_row_ids"))
+    out = files.join(counts, "file_name", "left").join(ids, "file_name", "left")
+    zero = F.lit(0).cast("long")
+    return out.select("file_name", "received_at", F.col("records").cast("long"),
+                      F.col("quarantined").cast("long"),
+                      *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in
+                        ["already_stored", "appended", "in_file_repeats", "new_row_ids", "changed_row_ids"]])

@@ -41,7 +41,10 @@ def silver_rules(ignore_case: bool = False) -> list[Rule]:
     return rules
 
 
-RULE_NAMES = [r.name for r in silver_rules()]
+# Rule names in reporting order (the order of ``silver_rules``).
+RULE_NAMES = [*[f"not_null_{c}" for c in REQUIRED_COLUMNS], "ship_after_order", "ship_mode_domain",
+              "segment_domain", "category_domain", "quantity_positive", "sales_positive", "discount_range",
+              "margin_fits"]
 
 
 def latest_versions(bronze: DataFrame) -> DataFrame:
