@@ -138,5 +138,5 @@ def test_timeline_and_corrections(spark):
     assert [(r["version_no"], r["is_current"]) for r in line1] == [(1, False), (2, True)]
     assert line1[0]["valid_to"] == line1[1]["valid_from"]
     fix = history.measure_corrections(bronze).where("row_id = 2").orderBy("bronze_id").collect()
-    assert [r["changed_columns"] for r in fix] == [["segment"], ["segment", "sales"]]
+    assert [r["changed_columns"] for r in fix] == [["segment"], ["customer_name", "segment", "sales"]]
     assert fix[1]["sales_change"] == Decimal("-93.0000")
