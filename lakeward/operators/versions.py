@@ -29,14 +29,22 @@ def first_versions(records: DataFrame, columns: Sequence[str], text_columns: Seq
     ``arrival`` orders the records (for example load order of files, then record
     number); the row returned carries the values and ``arrival`` columns, plus
     ``keep``, of the first record. A version therefore belongs to the first
-    load that delivered it, whatever way the loads are grouped.
+    load that delivered it, whatever way the loads are grouped. Values other than
+    text are equal within a version, so only the arrival and the text as
+    delivered ride in the aggregation buffer.
     """
-    carried = [*arrival, *[c for c in columns if c not in arrival], *keep]
+    text = [c for c in columns if c in set(text_columns)]
+    carried = [*arrival, *[c for c in text if c not in arrival], *keep]
     first = (records
              .select(*version_key(records, columns, text_columns), F.struct(*carried).alias("__first"))
              .groupBy(*[f"__vk_{c}" for c in columns])
              .agg(F.min("__first").alias("__first")))
-    return first.select("__first.*")
+    values = [F.col(f"__first.{c}") if c in set(text) else F.col(f"__vk_{c}") for c in columns
+              if c not in arrival]
+    out_names = [c for c in columns if c not in arrival]
+    return first.select(*[F.col(f"__first.{c}").alias(c) for c in arrival],
+                        *[v.alias(n) for v, n in zip(values, out_names)],
+                        *[F.col(f"__first.{c}").alias(c) for c in keep])
 
 
 def new_versions(batch: DataFrame, history: DataFrame, columns: Sequence[str],

@@ -42,12 +42,16 @@ from lakeward.schemas import (
 
 LAYERS = ("staging", "bronze", "silver", "gold")
 
-COMMIT_SCHEMA = T.StructType([
+COMMIT_FIELDS = [
     T.StructField("table", T.StringType()), T.StructField("kind", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("files", T.ArrayType(T.StringType())),
     T.StructField("rows", T.LongType()), T.StructField("batch", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
-])
+]
+# Each commit is written to its own ``commit=<id>`` folder, so concurrent writers never
+# share an output folder; the folder name comes back as the ``commit`` column.
+COMMIT_SCHEMA = T.StructType([*COMMIT_FIELDS, T.StructField("commit", T.StringType())])
+COMMIT_ROW_SCHEMA = T.StructType(COMMIT_FIELDS)
 
 LOG_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("layer", T.StringType()),
@@ -56,6 +60,21 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+@dataclass
+class Written:
+    """A folder written for a table but not yet committed."""
+
+    table: str
+    kind: str
+    path: str
+    rows: int
+    files: list[str]
+
+
+def log_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
+
+
 class LoadError(RuntimeError):
     """A layer load failed; earlier data stays as it was."""
 
@@ -72,6 +91,7 @@ class WarehouseStore:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._commit_path = f"{self.root}/_commits"
+        self._cached_log: list | None = None
 
     # -- namespaces --------------------------------------------------------------
 
@@ -88,6 +108,17 @@ class WarehouseStore:
 
     # -- commit log ---------------------------------------------------------------
 
+    def ensure_commit_log(self) -> str:
+        """Create the (empty) commit log if it does not exist yet; return its folder."""
+        try:
+            self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_path).limit(0).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            (self.spark.createDataFrame([], COMMIT_ROW_SCHEMA).coalesce(1).write
+             .parquet(f"{self._commit_path}/commit=0-{uuid.uuid4().hex}"))
+        return self._commit_path
+
     def commit_log(self) -> DataFrame:
         """The commit log as a table (empty before the first commit)."""
         try:
@@ -98,17 +129,23 @@ class WarehouseStore:
             raise
 
     def commits(self, table: str | None = None) -> list:
-        """Commit rows without their file lists, oldest first: one per committed write."""
-        log = self.commit_log()
-        if table is not None:
-            log = log.where(F.col("table") == table)
-        rows = log.select("table", "kind", "path", "rows", "batch", "committed_at").collect()
-        return sorted(rows, key=lambda r: (r["committed_at"], r["batch"] or ""))
-
-    def _commit(self, table: str, kind: str, path: str, rows: int, files: list[str] | None = None,
-                batch: str | None = None) -> None:
-        row = [(table, kind, path, files or [], int(rows), batch or uuid.uuid4().hex, _now())]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_path)
+        """Commit rows without their file lists, oldest first: one per committed write.
+
+        The rows are read once and kept until this store commits again or
+        ``refresh`` is called; writers working at the same time use their own store
+        objects and refresh at the start of each unit of work.
+        """
+        if self._cached_log is None:
+            rows = self.commit_log().select("table", "kind", "path", "files", "rows", "batch", "committed_at").collect()
+            self._cached_log = sorted(rows, key=lambda r: (r["committed_at"], r["batch"] or ""))
+        return [r for r in self._cached_log if table is None or r["table"] == table]
+
+    def _commit(self, table: str, kind: str, path: str, rows: int, files: list[str] | None = None) -> None:
+        self.commit(Written(table, kind, path, rows, files or []))
+
+    def refresh(self) -> None:
+        """Forget the cached commit log, to see commits made by other writers."""
+        self._cached_log = None
 
     def _new_folder(self, table: str) -> str:
         return f"{self.root}/{table}/v-{_now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -125,8 +162,7 @@ class WarehouseStore:
 
         Each commit of ``table`` names the folder listing the files it loaded.
         """
-        lists = [p for r in self.commit_log().where(F.col("table") == table).select("files").collect()
-                 for p in r["files"]]
+        lists = [p for r in self.commits(table) for p in r["files"]]
         if not lists:
             return self.spark.createDataFrame([], "file_name string")
         return self.spark.read.schema("file_name string").parquet(*lists)
@@ -144,12 +180,12 @@ class WarehouseStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
-    def append(self, table: str, df: DataFrame, files: DataFrame | None = None) -> DataFrame:
-        """Write ``df`` as a new folder of ``table`` and commit it.
+    def write(self, table: str, df: DataFrame, kind: str = "append",
+              files: DataFrame | None = None) -> Written:
+        """Write ``df`` to a new folder of ``table`` without making it visible yet.
 
-        ``files`` (a ``file_name`` column) is stored beside it and committed in the
-        same log row, so the rows and the record of the files they came from
-        become visible together.
+        ``files`` (a ``file_name`` column) is written beside it, so that the rows and
+        the record of the files they came from are committed together.
         """
         path = self._new_folder(table)
         df.write.mode("errorifexists").parquet(path)
@@ -158,24 +194,44 @@ class WarehouseStore:
             listing = self._new_folder(f"{table}_files")
             files.select("file_name").distinct().write.mode("errorifexists").parquet(listing)
             lists.append(listing)
-        stored = self.spark.read.parquet(path)
-        self._commit(table, "append", path, stored.count(), lists)
-        return stored
+        return Written(table, kind, path, self.spark.read.parquet(path).count(), lists)
+
+    def commit(self, *written: Written) -> None:
+        """Make written folders visible with one commit-log file."""
+        at, batch = _now(), uuid.uuid4().hex
+        rows = [(w.table, w.kind, w.path, w.files, int(w.rows), batch, at) for w in written]
+        folder = f"{self._commit_path}/commit={at:%Y%m%d%H%M%S%f}-{batch[:8]}"
+        self.spark.createDataFrame(rows, COMMIT_ROW_SCHEMA).coalesce(1).write.parquet(folder)
+        self._cached_log = None
+
+    def append(self, table: str, df: DataFrame, files: DataFrame | None = None) -> DataFrame:
+        """Write ``df`` as a new folder of ``table`` and commit it."""
+        w = self.write(table, df, "append", files)
+        self.commit(w)
+        return self.spark.read.parquet(w.path)
 
     def replace(self, table: str, df: DataFrame,
                 validate: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Write a new version of ``table``; commit it only if ``validate`` raises nothing."""
-        path = self._new_folder(table)
-        df.write.mode("errorifexists").parquet(path)
-        stored = self.spark.read.parquet(path)
+        w = self.write(table, df, "replace")
+        stored = self.spark.read.parquet(w.path)
         if validate is not None:
             validate(stored)
-        self._commit(table, "replace", path, stored.count())
+        self.commit(w)
         return stored
 
+    def scratch(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result of one load to a new folder and read it back.
+
+        Cuts the lineage so later steps of the load do not recompute it.
+        """
+        path = self._new_folder(f"_work/{name}")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def log(self, rows: DataFrame) -> None:
         """Append load-log rows."""
-        self.append("load_log", rows.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]))
+        self.append("load_log", log_rows(rows))
 
     def load_log(self) -> DataFrame:
         df = self.read("load_log", LOG_SCHEMA)
@@ -271,7 +327,7 @@ class WarehouseLoader:
         load_time = load_time or _now()
         start = time.monotonic()
         pending = self.pending(staged) if skip_loaded else staged
-        typed_all = type_records(pending)
+        typed_all = self.store.scratch("typed", type_records(pending))
         stop = None
         if self.on_error == "fail":
             stop = bronze_plan.first_failure(typed_all)
@@ -287,30 +343,36 @@ class WarehouseLoader:
             if stop is not None:
                 files = files.where(bronze_plan.loaded_before(stop["received_at"], stop["file_name"]))
             files = files.join(counts.select("file_name", "rows"), "file_name", "left")
-        quarantine = typed_all.where(F.size(TYPED_FLAG) > 0).select(
-            "file_name", "record_no", F.col("__raw_row_id").alias("raw_row_id"),
-            F.col(TYPED_FLAG).alias("failed_columns"))
+        written = []
         if self.on_error != "fail":
-            self.store.append("quarantine", quarantine)
+            quarantine = typed_all.where(F.size(TYPED_FLAG) > 0).select(
+                "file_name", "record_no", F.col("__raw_row_id").alias("raw_row_id"),
+                F.col(TYPED_FLAG).alias("failed_columns"))
+            written.append(self.store.write("quarantine", quarantine))
         typed = typed_all.where(F.size(TYPED_FLAG) == 0).drop(TYPED_FLAG, "__raw_row_id")
         history_rows = self.bronze()
         after = 0
         if history_rows is not None:
             after = history_rows.agg(F.coalesce(F.max("bronze_id"), F.lit(0))).first()[0]
         new = bronze_plan.number_versions(self._new_versions(typed, history_rows), load_time, after)
-        stored = self.store.append("bronze", new, files=files)
+        bronze_written = self.store.write("bronze", new, files=files)
+        stored = self.spark.read.parquet(bronze_written.path)
         seconds = time.monotonic() - start
         appended = stored.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
         log = _per_file_log(files, files.select("file_name", "rows"), "staging", seconds).unionByName(
             _per_file_log(files, appended, "bronze", seconds))
-        self.store.log(log)
+        failure = None
         if stop is not None:
             message = (f"file {stop['file_name']} record {stop['record_no']} cannot be typed; "
                        "the load stopped before this file")
             failed = self.spark.createDataFrame([(stop["file_name"],)], "file_name string")
-            self.store.log(_per_file_log(failed, None, "bronze", 0.0, "failed", message))
-            raise LoadError(message)
-        return log
+            log = log.unionByName(_per_file_log(failed, None, "bronze", 0.0, "failed", message))
+            failure = LoadError(message)
+        log_written = self.store.write("load_log", log_rows(log))
+        self.store.commit(*written, bronze_written, log_written)
+        if failure is not None:
+            raise failure
+        return self.spark.read.parquet(log_written.path)
 
     # -- silver and gold ------------------------------------------------------------
 

@@ -28,21 +28,28 @@ def type_records(staged: DataFrame) -> DataFrame:
 
     A field fails when its text is present but does not convert or is too long; a
     null field stays null, except that a null ``row_id`` fails. Other columns of
-    ``staged`` (file, record number, arrival time) pass through.
+    ``staged`` (file, record number, arrival time) pass through. Values are
+    converted once in one projection and checked in the next, so no conversion is
+    evaluated twice.
     """
-    typed = {name: typed_value(name, dtype, m) for name, dtype, m in BUSINESS_FIELDS}
+    keep = [c for c in staged.columns if c not in dict.fromkeys(n for n, _, _ in BUSINESS_FIELDS)]
+    converted = staged.select(
+        *keep,
+        *[F.col(n).alias(f"__raw_{n}") for n, _, _ in BUSINESS_FIELDS],
+        *[typed_value(n, dtype, m).alias(n) for n, dtype, m in BUSINESS_FIELDS],
+    )
     failures = []
     for name, _, _ in BUSINESS_FIELDS:
-        failed = F.col(name).isNotNull() & typed[name].isNull()
+        raw = F.col(f"__raw_{name}")
+        failed = raw.isNotNull() & F.col(name).isNull()
         if name == "row_id":
-            failed = F.col(name).isNull() | failed
+            failed = raw.isNull() | failed
         failures.append(F.when(failed, F.lit(name)))
-    keep = [c for c in staged.columns if c not in typed]
-    return staged.select(
+    return converted.select(
         *keep,
-        *[typed[n].alias(n) for n, _, _ in BUSINESS_FIELDS],
+        *[F.col(n) for n, _, _ in BUSINESS_FIELDS],
         F.array_compact(F.array(*failures)).alias(TYPED_FLAG),
-        F.col("row_id").alias("__raw_row_id"),
+        F.col("__raw_row_id"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -33,3 +33,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     else:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     return sc.getCheckpointDir()
+
+
+def balance_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A single large row group is read by one task; per-row work after the scan
+    (typing, parsing) would then run on one core. Scans of many files already
+    yield enough partitions and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

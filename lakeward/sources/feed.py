@@ -1,6 +1,7 @@
 """Readers of the delivered order-line feed tables.
 
 Every reader selects only the columns it needs, so Parquet scans read no more.
+Scans that yield fewer partitions than there are cores are spread first.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.schemas import BUSINESS_COLUMNS
+from lakeward.session import balance_scan
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -18,12 +20,12 @@ def table_path(source_dir: str, name: str) -> str:
 def read_extract_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged extract records: file, record number, arrival time and 21 text fields."""
     df = spark.read.parquet(table_path(source_dir, "order_extract"))
-    return df.select("file_name", "record_no", "received_at", *BUSINESS_COLUMNS)
+    return balance_scan(df.select("file_name", "record_no", "received_at", *BUSINESS_COLUMNS))
 
 
 def read_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Physical lines of the hand-made CSV files."""
-    return spark.read.parquet(table_path(source_dir, "raw_csv_lines")).select("file_name", "line_no", "line")
+    return balance_scan(spark.read.parquet(table_path(source_dir, "raw_csv_lines")).select("file_name", "line_no", "line"))
 
 
 def read_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
