@@ -98,3 +98,51 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str], values: Sequ
         out = out.withColumn(f"{v}_running", F.sum(v).over(local) + F.coalesce(F.col(f"__off_{v}"),
                                                                               F.lit(0).cast(df.schema[v].dataType)))
     return out.drop(_PID, _POS, *[f"__off_{v}" for v in values])
+
+
+def with_neighbor(df: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], columns: Sequence[str],
+                  prefix: str, offset: int = -1, num_partitions: int | None = None) -> DataFrame:
+    """Add ``<prefix><column>`` from the row ``offset`` places away within the same ``key``.
+
+    The same result as ``lag``/``lead`` over ``Window.partitionBy(key).orderBy(order_by)``,
+    without putting a key's rows in one task: rows are numbered over the global
+    order (key, order_by) and each row is joined to the row at position n + offset,
+    an equi-join on a unique number that spreads evenly whatever the key sizes.
+    Missing neighbours (first or last of a key) give nulls.
+    """
+    keys = [*key, *order_by]
+    numbered = with_ordinal(df, keys, "__nb_pos", num_partitions)
+    other = numbered.select((F.col("__nb_pos") - F.lit(offset)).alias("__nb_pos"),
+                            *[F.col(k).alias(f"__nb_key_{k}") for k in key],
+                            *[F.col(c).alias(f"{prefix}{c}") for c in columns])
+    joined = numbered.join(other, "__nb_pos", "left")
+    same_key = F.lit(True)
+    for k in key:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"__nb_key_{k}"))
+    out = joined
+    for c in columns:
+        out = out.withColumn(f"{prefix}{c}", F.when(same_key, F.col(f"{prefix}{c}")))
+    return out.drop("__nb_pos", *[f"__nb_key_{k}" for k in key])
+
+
+def running_max(df: DataFrame, order_by: Sequence[Column | str], value: str, name: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` over all rows up to this one in ``order_by`` (nulls ignored).
+
+    A distributed scan like ``running_totals``: a local running maximum per
+    range partition, combined with the maximum of the partitions before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = (df.repartitionByRange(_partitions(df, num_partitions), *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn(_PID, F.spark_partition_id())
+              .withColumn(_POS, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    tops = ranged.groupBy(_PID).agg(F.max(value).alias("__top"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select(_PID, F.max("__top").over(before).alias("__prior"))
+    out = ranged.join(F.broadcast(offsets), _PID, "left")
+    return (out.withColumn(name, F.greatest(F.max(value).over(local), F.col("__prior")))
+            .drop(_PID, _POS, "__prior"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.operators.ordinal import with_ordinal
@@ -106,8 +106,9 @@ def compare_latest_versions(typed: DataFrame, max_rounds: int = 20) -> DataFrame
     The latest version after a file is the last of its new versions in bronze order,
     or the previous latest when the file brings nothing new. Because a file with
     two versions of a line can keep the previous latest in play, the state per
-    file is solved by repeated lag passes until it no longer changes; each pass is
-    a window per row_id over one row per (line, file).
+    (line, file) is solved by repeated passes until it no longer changes. The
+    previous file of a line is found by position in the global (line, arrival)
+    order, so no pass puts a line's files in one task.
     """
     ensure_checkpoint_dir(typed.sparkSession)
     per_file = first_versions(typed, ["file_name", *BUSINESS_COLUMNS], TEXT_COLUMNS, ["received_at", "record_no"])
@@ -121,20 +122,31 @@ def compare_latest_versions(typed: DataFrame, max_rounds: int = 20) -> DataFrame
                .withColumn("__m1", F.element_at("__vs", -1)["__vk"])
                .withColumn("__m2", F.when(F.size("__vs") > 1, F.element_at("__vs", -2)["__vk"]))
                .withColumn("__state", F.lit(1)))
-    line = Window.partitionBy("row_id").orderBy("received_at", "file_name")
+    order = ["row_id", "received_at", "file_name"]
+    positions = with_ordinal(grouped, order, "__pos")
+    links = positions.select((F.col("__pos") + 1).alias("__pos"), F.col("row_id").alias("__prev_row"),
+                             F.col("__m1").alias("__p_m1"), F.col("__m2").alias("__p_m2"))
+    steps = positions.join(links, "__pos", "left").withColumn(
+        "__same_line", F.col("__prev_row").eqNullSafe(F.col("row_id"))).checkpoint(eager=True)
+    # The state of each (line, file) is the previous file's state carried by position.
+    state = steps.select("__pos", F.lit(1).alias("__state"))
     for _ in range(max_rounds):
-        latest = F.when(F.col("__state") == 2, F.col("__m2")).otherwise(F.col("__m1"))
-        prev = F.lag(latest).over(line)
-        nxt = F.when(F.col("__m2").isNotNull() & prev.isNotNull() & (F.col("__m1") == prev), 2).otherwise(1)
-        updated = grouped.withColumn("__next", nxt).checkpoint(eager=True)
-        if updated.where(F.col("__next") != F.col("__state")).limit(1).count() == 0:
-            grouped = updated
+        prev_state = state.select((F.col("__pos") + 1).alias("__pos"), F.col("__state").alias("__prev_state"))
+        cur = steps.join(prev_state, "__pos", "left")
+        prev_latest = F.when(F.col("__prev_state") == 2, F.col("__p_m2")).otherwise(F.col("__p_m1"))
+        nxt = F.when(F.col("__same_line") & F.col("__m2").isNotNull() & (F.col("__m1") == prev_latest), 2).otherwise(1)
+        updated = cur.select("__pos", nxt.alias("__state")).join(
+            state.withColumnRenamed("__state", "__old"), "__pos").checkpoint(eager=True)
+        changed = updated.where(F.col("__state") != F.col("__old")).limit(1).count()
+        state = updated.select("__pos", "__state")
+        if changed == 0:
             break
-        grouped = updated.withColumn("__state", F.col("__next")).drop("__next")
     else:
         raise RuntimeError("latest-version state did not settle")
-    latest = F.when(F.col("__state") == 2, F.col("__m2")).otherwise(F.col("__m1"))
-    prev_latest = grouped.select("row_id", "file_name", F.lag(latest).over(line).alias("__prev"))
+    prev_state = state.select((F.col("__pos") + 1).alias("__pos"), F.col("__state").alias("__prev_state"))
+    resolved = steps.join(prev_state, "__pos", "left")
+    prev_latest = F.when(F.col("__prev_state") == 2, F.col("__p_m2")).otherwise(F.col("__p_m1"))
+    prev_latest = resolved.select("row_id", "file_name", F.when(F.col("__same_line"), prev_latest).alias("__prev"))
     candidates = per_file.join(prev_latest, ["row_id", "file_name"])
     new = candidates.where(F.col("__prev").isNull() | (F.col("__vk") != F.col("__prev")))
     return new.select(*LOAD_ORDER, "record_no", *BUSINESS_COLUMNS)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.calendar import utc_date
 from lakeward.functions.text import rtrim_spaces
-from lakeward.operators.ordinal import running_totals, with_ordinal
+from lakeward.operators.ordinal import running_totals, with_neighbor, with_ordinal
 from lakeward.operators.rules import all_pass
 from lakeward.plans import silver as silver_plan
 from lakeward.plans.bronze import LOAD_ORDER
@@ -26,13 +26,23 @@ SILVER_STATE_COLUMNS = [c for c in SILVER_COLUMNS if c != "dwh_create_date"]
 
 
 def row_version_timeline(bronze: DataFrame) -> DataFrame:
-    """Validity interval of every stored version: from its file's arrival to the next version's."""
-    line = Window.partitionBy("row_id").orderBy("bronze_id")
-    nxt = F.lead("source_received_at").over(line)
-    return bronze.select(
-        "row_id", "bronze_id", F.row_number().over(line).cast("int").alias("version_no"),
+    """Validity interval of every stored version: from its file's arrival to the next version's.
+
+    Neighbouring versions are found by position in the global (row_id, bronze_id)
+    order, and version numbers from each line's first position, so a line with
+    very many versions is still spread over many tasks.
+    """
+    versions = bronze.select("row_id", "bronze_id", "source_file", "source_received_at")
+    numbered = with_ordinal(versions, ["row_id", "bronze_id"], "__pos")
+    firsts = numbered.groupBy("row_id").agg(F.min("__pos").alias("__first"))
+    nxt = numbered.select((F.col("__pos") - 1).alias("__pos"), F.col("row_id").alias("__next_row"),
+                          F.col("source_received_at").alias("__next_at"))
+    joined = numbered.join(firsts, "row_id").join(nxt, "__pos", "left")
+    has_next = F.col("__next_row").eqNullSafe(F.col("row_id"))
+    return joined.select(
+        "row_id", "bronze_id", (F.col("__pos") - F.col("__first") + 1).cast("int").alias("version_no"),
         F.col("source_file").alias("file_name"), F.col("source_received_at").alias("valid_from"),
-        nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+        F.when(has_next, F.col("__next_at")).alias("valid_to"), (~has_next).alias("is_current"))
 
 
 def bronze_as_of(bronze: DataFrame, moment: dt.datetime) -> DataFrame:
@@ -69,10 +79,9 @@ def _comparable(c: str, prefix: str = "") -> Column:
 
 def measure_corrections(bronze: DataFrame) -> DataFrame:
     """Each non-first version with the columns changed since the previous one and measure deltas."""
-    line = Window.partitionBy("row_id").orderBy("bronze_id")
-    prev = bronze.select("row_id", "bronze_id", *[c for c in BUSINESS_COLUMNS if c != "row_id"],
-                         F.lag(F.struct("bronze_id", *BUSINESS_COLUMNS)).over(line).alias("__p"))
-    prev = prev.where(F.col("__p").isNotNull())
+    versions = bronze.select("bronze_id", *BUSINESS_COLUMNS).withColumn("__v", F.struct("bronze_id", *BUSINESS_COLUMNS))
+    prev = with_neighbor(versions, ["row_id"], ["bronze_id"], ["__v"], "__prev")
+    prev = prev.withColumnRenamed("__prev__v", "__p").where(F.col("__p").isNotNull())
     changed = F.array_compact(F.array(*[
         F.when(~_comparable(c).eqNullSafe(_comparable(c, "__p.")), F.lit(c)) for c in BUSINESS_COLUMNS]))
     return prev.select(
@@ -101,11 +110,8 @@ def effective_versions(bronze: DataFrame) -> DataFrame:
         F.max(F.struct("bronze_id", *[c for c in BUSINESS_COLUMNS if c != "row_id"])).alias("__v"))
     per_file = per_file.select("row_id", "source_received_at", "source_file", "__v.*")
     per_file = per_file.withColumn("valid", all_pass(silver_plan.silver_rules()))
-    line = Window.partitionBy("row_id").orderBy("source_received_at", "source_file")
-    return (per_file
-            .withColumn("__prev_valid", F.lag("valid").over(line))
-            .withColumn("__prev_sales", F.lag("sales").over(line))
-            .withColumn("__prev_profit", F.lag("profit").over(line)))
+    return with_neighbor(per_file, ["row_id"], ["source_received_at", "source_file"],
+                         ["valid", "sales", "profit"], "__prev_")
 
 
 def file_deltas(versions: DataFrame) -> DataFrame:
