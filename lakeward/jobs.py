@@ -224,12 +224,17 @@ def row_version_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeline(warehouse_for(spark, source_dir).bronze)
 
 
-def midpoint_moment(spark: SparkSession, source_dir: str, fraction: float = 0.5):
-    """A moment ``fraction`` of the way through the feed's arrival span."""
+def midpoint_moment(spark: SparkSession, source_dir: str, fraction: tuple[int, int] = (1, 2)):
+    """The moment ``fraction`` (numerator, denominator) of the way through the feed's arrival span.
+
+    Computed on whole microseconds, rounding down.
+    """
+    import datetime as dt
     from lakeward.sources.feed import read_extract_records
     row = read_extract_records(spark, source_dir).agg(
-        F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    return row["lo"] + (row["hi"] - row["lo"]) * fraction
+        F.unix_micros(F.min("received_at")).alias("lo"), F.unix_micros(F.max("received_at")).alias("hi")).first()
+    micros = row["lo"] + (row["hi"] - row["lo"]) * fraction[0] // fraction[1]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def silver_as_of(spark: SparkSession, source_dir: str, moment=None) -> DataFrame:
@@ -239,8 +244,8 @@ def silver_as_of(spark: SparkSession, source_dir: str, moment=None) -> DataFrame
 
 def silver_change_feed(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     from lakeward.plans.history import silver_change_feed as change_feed
-    start = start or midpoint_moment(spark, source_dir, 0.5)
-    end = end or midpoint_moment(spark, source_dir, 0.75)
+    start = start or midpoint_moment(spark, source_dir, (1, 2))
+    end = end or midpoint_moment(spark, source_dir, (3, 4))
     return change_feed(warehouse_for(spark, source_dir).bronze, start, end)
 
 

@@ -46,8 +46,14 @@ def row_version_timeline(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_as_of(bronze: DataFrame, moment: dt.datetime) -> DataFrame:
-    """Bronze as it stood when only files received at or before ``moment`` were loaded."""
-    return bronze.where(F.col("source_received_at") <= F.lit(moment).cast("timestamp"))
+    """Bronze as it stood when only files received at or before ``moment`` were loaded.
+
+    A moment without a time zone is taken as UTC.
+    """
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    micros = (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return bronze.where(F.unix_micros(F.col("source_received_at")) <= F.lit(micros))
 
 
 def silver_as_of(bronze: DataFrame, moment: dt.datetime) -> DataFrame:

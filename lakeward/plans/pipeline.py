@@ -80,7 +80,8 @@ class LoadError(RuntimeError):
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current time as an aware UTC datetime (Spark converts it without the local zone)."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 class WarehouseStore:
@@ -295,7 +296,7 @@ class WarehouseLoader:
                 latest = silver_plan.latest_versions(history_rows)
                 touched = latest.join(typed.select("row_id").distinct(), "row_id", "left_semi")
                 baseline = touched.select(
-                    F.lit(dt.datetime(1, 1, 1)).cast("timestamp").alias("received_at"),
+                    F.lit(dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp").alias("received_at"),
                     F.lit("").alias("file_name"), F.lit(0).alias("record_no"), *BUSINESS_COLUMNS)
                 combined = baseline.unionByName(typed.select("received_at", "file_name", "record_no",
                                                              *BUSINESS_COLUMNS))
@@ -465,7 +466,7 @@ class WarehouseLoader:
                 batch.select("row_id").distinct(), "row_id", "left_semi")
             prior = prior.join(history_before.select("bronze_id", *BRONZE_LINEAGE_COLUMNS), "bronze_id")
             baseline = prior.withColumn("source_file", F.lit("")).withColumn(
-                "source_received_at", F.lit(dt.datetime(1, 1, 1)).cast("timestamp"))
+                "source_received_at", F.lit(dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp"))
             versions = baseline.select(*batch.columns).unionByName(batch)
         deltas = history.file_deltas(versions).where(F.col("file_name") != "")
         return history.accumulate(files, deltas, rows_before, sales_before, profit_before)

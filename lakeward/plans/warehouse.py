@@ -65,7 +65,7 @@ def new_root(spark: SparkSession, label: str) -> str:
 def build_warehouse(spark: SparkSession, staged: DataFrame, root: str,
                     load_time: dt.datetime | None = None) -> Warehouse:
     """Run typing, bronze, silver and gold over ``staged`` records and store each layer."""
-    load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    load_time = load_time or dt.datetime.now(dt.timezone.utc)
     typed_all = store(type_records(staged), f"{root}/staging_typed")
     typed = typed_all.where(F.size(TYPED_FLAG) == 0).drop(TYPED_FLAG, "__raw_row_id")
     bronze = store(bronze_plan.build_bronze(typed, load_time), f"{root}/bronze")

@@ -392,3 +392,210 @@ WEEKDAY_SALES_SQL = with_chain(f"""
 SELECT day_name, is_weekend, CAST(count(*) AS BIGINT) AS lines,
        CAST(sum(sales) AS {M}) AS total_sales, CAST(sum(profit) AS {M}) AS total_profit
 FROM {_FD} GROUP BY 1, 2""")
+
+# --- history, audit and replay ------------------------------------------------------
+
+_SILVER_STATE = [*_COLS, "profit_margin", "order_year", "order_month", "shipping_delay_days", "is_loss_making"]
+
+
+def _moment_us(numerator: int, denominator: int) -> str:
+    """Microseconds since the epoch at a fraction of the feed's arrival span, rounded down."""
+    return (f"(SELECT epoch_us(min(received_at)) + (epoch_us(max(received_at)) - epoch_us(min(received_at)))"
+            f" * {numerator} // {denominator} FROM order_extract)")
+
+
+def _silver_as_of_cte(name: str, moment_us: str) -> str:
+    latest = (f"(SELECT * FROM bronze WHERE epoch_us(source_received_at) <= {moment_us} "
+              f"QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY bronze_id DESC) = 1)")
+    return f"{name} AS ({_silver_select(f'{latest} WHERE {_all_pass()}')})"
+
+
+ROW_VERSION_TIMELINE_SQL = with_chain("""
+SELECT row_id, bronze_id, CAST(row_number() OVER w AS INTEGER) AS version_no, source_file AS file_name,
+       source_received_at AS valid_from, lead(source_received_at) OVER w AS valid_to,
+       lead(bronze_id) OVER w IS NULL AS is_current
+FROM bronze WINDOW w AS (PARTITION BY row_id ORDER BY bronze_id)""")
+
+
+def _changed(a: str, b: str, cols: list[str], trim: bool) -> str:
+    def side(alias: str, c: str) -> str:
+        return f"rtrim({alias}.{c}, ' ')" if trim and c in _TEXT else f"{alias}.{c}"
+    items = ", ".join(f"CASE WHEN {side(a, c)} IS DISTINCT FROM {side(b, c)} THEN '{c}' END" for c in cols)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+MEASURE_CORRECTIONS_SQL = with_chain(f"""
+, v AS (SELECT *, lag(bronze_id) OVER (PARTITION BY row_id ORDER BY bronze_id) AS prev_id FROM bronze)
+SELECT c.row_id, c.bronze_id, c.prev_id AS previous_bronze_id, {_changed("c", "p", _COLS, True)} AS changed_columns,
+       CAST(c.sales - p.sales AS DECIMAL(19,4)) AS sales_change, CAST(c.quantity - p.quantity AS INTEGER) AS quantity_change,
+       CAST(c.profit - p.profit AS DECIMAL(19,4)) AS profit_change
+FROM v c JOIN bronze p ON p.bronze_id = c.prev_id""")
+
+LATE_ARRIVALS_SQL = with_chain("""
+, f AS (SELECT row_id, min(source_received_at) AS first_received_at FROM bronze GROUP BY row_id)
+SELECT * FROM (
+  SELECT s.row_id, s.order_date, f.first_received_at,
+         CAST(date_diff('day', s.order_date, CAST(timezone('UTC', f.first_received_at) AS DATE)) AS INTEGER) AS lag_days
+  FROM silver s JOIN f USING (row_id)) WHERE lag_days > 28""")
+
+FILE_ARRIVAL_CHECK_SQL = """
+SELECT file_name, feed_code, extract_date, received_at,
+       CAST(date_diff('day', extract_date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS days_late,
+       EXISTS (SELECT 1 FROM extract_manifest o WHERE o.feed_code = m.feed_code AND o.extract_date > m.extract_date
+               AND o.received_at < m.received_at) AS out_of_order
+FROM extract_manifest m"""
+
+
+def _accepted(lower: bool) -> str:
+    def dom(values: str) -> str:
+        return (f"lower(rtrim(raw_value, ' ')) IN {values.lower()}" if lower else f"rtrim(raw_value, ' ') IN {values}")
+    return (f"COALESCE(CASE column_name WHEN 'ship_mode' THEN {dom(_SHIP)} WHEN 'segment' THEN {dom(_SEG)} "
+            f"WHEN 'category' THEN {dom(_CAT)} END, FALSE)")
+
+
+DOMAIN_VALUE_PROFILE_SQL = f"""
+SELECT column_name, raw_value, CAST(count(*) AS BIGINT) AS records, {_accepted(False)} AS accepted,
+       {_accepted(True)} AS accepted_ignoring_case
+FROM (SELECT 'ship_mode' AS column_name, ship_mode AS raw_value FROM order_extract
+      UNION ALL SELECT 'segment', segment FROM order_extract
+      UNION ALL SELECT 'category', category FROM order_extract)
+GROUP BY column_name, raw_value"""
+
+LAYER_RECONCILIATION_SQL = with_chain(f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM order_extract) AS staged_records,
+       (SELECT CAST(count(*) AS BIGINT) FROM typed_all WHERE len(failed_columns) > 0) AS quarantined_records,
+       (SELECT CAST(count(*) AS BIGINT) FROM bronze) AS bronze_rows,
+       (SELECT CAST(count(DISTINCT row_id) AS BIGINT) FROM bronze) AS bronze_row_ids,
+       (SELECT CAST(count(*) AS BIGINT) FROM silver) AS silver_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM latest WHERE NOT ({_all_pass()})) AS rejected_lines,
+       (SELECT CAST(count(*) AS BIGINT) FROM fact_sales) AS fact_rows,
+       (SELECT CAST(sum(sales) AS {M}) FROM silver) AS silver_sales,
+       (SELECT CAST(sum(sales) AS {M}) FROM fact_sales) AS fact_sales_total""")
+
+_VK = ", ".join(_vk(c) for c in _COLS)
+BATCH_LOAD_SUMMARY_SQL = with_chain(f"""
+, files AS (SELECT file_name, min(received_at) AS received_at, count(*) AS records,
+                   count(*) FILTER (WHERE len(failed_columns) > 0) AS quarantined
+            FROM typed_all GROUP BY file_name),
+r AS (SELECT file_name, row_id,
+             first_value(file_name) OVER (PARTITION BY {_VK} ORDER BY received_at, file_name, record_no) AS first_file,
+             row_number() OVER (PARTITION BY {_VK}, file_name ORDER BY record_no) AS rn,
+             first_value(file_name) OVER (PARTITION BY row_id ORDER BY received_at, file_name, record_no) AS line_first
+      FROM typed),
+c AS (SELECT file_name,
+             count(*) FILTER (WHERE first_file <> file_name) AS already_stored,
+             count(*) FILTER (WHERE first_file = file_name AND rn = 1) AS appended,
+             count(*) FILTER (WHERE first_file = file_name AND rn > 1) AS in_file_repeats,
+             count(DISTINCT row_id) FILTER (WHERE first_file = file_name AND rn = 1 AND line_first = file_name) AS new_row_ids,
+             count(DISTINCT row_id) FILTER (WHERE first_file = file_name AND rn = 1 AND line_first <> file_name)
+               AS changed_row_ids
+      FROM r GROUP BY file_name)
+SELECT f.file_name, f.received_at, CAST(f.records AS BIGINT) AS records, CAST(f.quarantined AS BIGINT) AS quarantined,
+       CAST(COALESCE(c.already_stored, 0) AS BIGINT) AS already_stored, CAST(COALESCE(c.appended, 0) AS BIGINT) AS appended,
+       CAST(COALESCE(c.in_file_repeats, 0) AS BIGINT) AS in_file_repeats,
+       CAST(COALESCE(c.new_row_ids, 0) AS BIGINT) AS new_row_ids,
+       CAST(COALESCE(c.changed_row_ids, 0) AS BIGINT) AS changed_row_ids
+FROM files f LEFT JOIN c USING (file_name)""")
+STREAM_FILE_LOAD_METRICS_SQL = BATCH_LOAD_SUMMARY_SQL
+
+_EFFECTIVE = f"""
+eff AS (
+  SELECT *, {_all_pass()} AS valid FROM bronze
+  QUALIFY row_number() OVER (PARTITION BY row_id, source_file ORDER BY bronze_id DESC) = 1
+),
+eff_prev AS (
+  SELECT *, lag(valid) OVER w AS prev_valid, lag(sales) OVER w AS prev_sales, lag(profit) OVER w AS prev_profit
+  FROM eff WINDOW w AS (PARTITION BY row_id ORDER BY source_received_at, source_file)
+)"""
+
+SILVER_GROWTH_BY_FILE_SQL = with_chain(f"""
+, {_EFFECTIVE.strip()},
+deltas AS (
+  SELECT source_file AS file_name,
+         sum(CASE WHEN valid THEN 1 ELSE 0 END - CASE WHEN COALESCE(prev_valid, FALSE) THEN 1 ELSE 0 END) AS d_rows,
+         sum(CASE WHEN valid THEN sales ELSE 0 END - CASE WHEN COALESCE(prev_valid, FALSE) THEN prev_sales ELSE 0 END) AS d_sales,
+         sum(CASE WHEN valid THEN profit ELSE 0 END - CASE WHEN COALESCE(prev_valid, FALSE) THEN prev_profit ELSE 0 END) AS d_profit
+  FROM eff_prev GROUP BY source_file),
+files AS (SELECT file_name, min(received_at) AS received_at FROM order_extract GROUP BY file_name),
+run AS (
+  SELECT f.file_name, f.received_at,
+         sum(COALESCE(d.d_rows, 0)) OVER w AS rows_now, sum(COALESCE(d.d_sales, 0)) OVER w AS sales_now,
+         sum(COALESCE(d.d_profit, 0)) OVER w AS profit_now
+  FROM files f LEFT JOIN deltas d USING (file_name)
+  WINDOW w AS (ORDER BY f.received_at, f.file_name ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT file_name, received_at, CAST(rows_now AS BIGINT) AS silver_rows,
+       CASE WHEN rows_now > 0 THEN CAST(sales_now AS {M}) END AS total_sales,
+       CASE WHEN rows_now > 0 THEN CAST(profit_now AS {M}) END AS total_profit
+FROM run""")
+
+MATERIALIZE_GOLD_STABLE_KEYS_SQL = with_chain(f"""
+, {_EFFECTIVE.strip()},
+members AS (
+  SELECT trim(customer_id, ' ') AS customer_id, trim(customer_name, ' ') AS customer_name,
+         trim(segment, ' ') AS segment, source_received_at, source_file
+  FROM eff WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY trim(customer_id, ' '), trim(customer_name, ' '), trim(segment, ' ')
+                             ORDER BY source_received_at, source_file) = 1)
+SELECT CAST(row_number() OVER (ORDER BY source_received_at, source_file, customer_id, customer_name, segment) AS BIGINT)
+         AS customer_key, customer_id, customer_name, segment, source_file AS first_file
+FROM members""")
+
+BRONZE_NEW_VERSIONS_FOR_BATCH_SQL = with_chain(f"""
+, target AS (SELECT file_name, received_at FROM order_extract ORDER BY received_at DESC, file_name DESC LIMIT 1),
+mine AS (SELECT t.* FROM typed t JOIN target USING (file_name)
+         QUALIFY row_number() OVER (PARTITION BY {_VK} ORDER BY record_no) = 1),
+earlier AS (SELECT t.* FROM typed t, target g
+            WHERE t.received_at < g.received_at OR (t.received_at = g.received_at AND t.file_name < g.file_name))
+SELECT {', '.join(_COLS)} FROM mine m
+WHERE NOT EXISTS (SELECT 1 FROM earlier e WHERE {' AND '.join(f"{_vk('e.' + c) if c in _TEXT else 'e.' + c} IS NOT DISTINCT FROM {_vk('m.' + c) if c in _TEXT else 'm.' + c}" for c in _COLS)})""")
+
+SILVER_AS_OF_SQL = with_chain(f"""
+, {_silver_as_of_cte("as_of", _moment_us(1, 2))}
+SELECT {', '.join(_SILVER_STATE)} FROM as_of""")
+
+_STATE_REST = [c for c in _SILVER_STATE if c != "row_id"]
+SILVER_CHANGE_FEED_SQL = with_chain(f"""
+, {_silver_as_of_cte("t1", _moment_us(1, 2))},
+{_silver_as_of_cte("t2", _moment_us(3, 4))},
+both_sides AS (
+  SELECT COALESCE(a.row_id, b.row_id) AS row_id,
+         CASE WHEN a.row_id IS NULL THEN 'insert' WHEN b.row_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+         CASE WHEN a.row_id IS NOT NULL AND b.row_id IS NOT NULL THEN {_changed("a", "b", _STATE_REST, False)}
+              ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+  FROM t1 a FULL OUTER JOIN t2 b ON a.row_id = b.row_id)
+SELECT * FROM both_sides WHERE change_type <> 'update' OR len(changed_columns) > 0""")
+
+_CONSTRAINTS = (
+    [("unique_row_id", None)]
+    + [(f"not_null_{c}", f"{c} IS NULL") for c in _COLS if c != "postal_code"]
+    + [("check_ship_date", "ship_date < order_date"), ("check_ship_mode", f"ship_mode NOT IN {_SHIP}"),
+       ("check_segment", f"segment NOT IN {_SEG}"), ("check_category", f"category NOT IN {_CAT}"),
+       ("check_quantity", "NOT (quantity > 0)"), ("check_sales", "NOT (sales > 0)"),
+       ("check_discount", "NOT (discount BETWEEN 0 AND 1)")]
+)
+SILVER_CONSTRAINT_CHECK_SQL = with_chain(
+    ", dup AS (SELECT row_id, count(*) AS n FROM silver GROUP BY row_id)\n" + "\nUNION ALL\n".join(
+        "SELECT 'unique_row_id' AS constraint_name, CAST(COALESCE(sum(n) FILTER (WHERE row_id IS NULL OR n > 1), 0) "
+        "AS BIGINT) AS violations FROM dup" if cond is None else
+        f"SELECT '{name}', CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) FROM silver"
+        for name, cond in _CONSTRAINTS))
+
+STREAM_DAILY_SALES_TOTALS_SQL = with_chain(f"""
+SELECT order_date, CAST(count(*) AS BIGINT) AS lines, CAST(sum(sales) AS {M}) AS total_sales,
+       CAST(sum(profit) AS {M}) AS total_profit
+FROM silver GROUP BY order_date""")
+
+MANIFEST_RECONCILIATION_SQL = """
+WITH l AS (SELECT file_name, line_no, line, length(line) - length(replace(line, '"', '')) AS q FROM raw_csv_lines),
+o AS (SELECT *, COALESCE(sum(q) OVER (PARTITION BY file_name ORDER BY line_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 = 1 AS open
+      FROM l),
+csv AS (SELECT file_name, count(*) FILTER (WHERE NOT open AND line_no > 1 AND line <> '') AS n FROM o GROUP BY file_name),
+ext AS (SELECT file_name, count(*) AS n FROM order_extract GROUP BY file_name),
+all_files AS (SELECT file_name FROM extract_manifest UNION SELECT file_name FROM ext UNION SELECT file_name FROM csv)
+SELECT a.file_name, m.file_name IS NOT NULL AS in_manifest, CAST(m.declared_rows AS BIGINT) AS declared_rows,
+       CAST(COALESCE(e.n, 0) + COALESCE(c.n, 0) AS BIGINT) AS landed_records,
+       CASE WHEN m.file_name IS NULL THEN 'unlisted' WHEN m.declared_rows IS NULL THEN 'undeclared'
+            WHEN m.declared_rows = COALESCE(e.n, 0) + COALESCE(c.n, 0) THEN 'match' ELSE 'mismatch' END AS status
+FROM all_files a LEFT JOIN extract_manifest m USING (file_name) LEFT JOIN ext e USING (file_name)
+     LEFT JOIN csv c USING (file_name)"""
