@@ -345,10 +345,10 @@ class WarehouseLoader:
                 files = files.where(bronze_plan.loaded_before(stop["received_at"], stop["file_name"]))
             files = files.join(counts.select("file_name", "rows"), "file_name", "left")
         written = []
+        quarantine = typed_all.where(F.size(TYPED_FLAG) > 0).select(
+            "file_name", "record_no", F.col("__raw_row_id").alias("raw_row_id"),
+            F.col(TYPED_FLAG).alias("failed_columns"))
         if self.on_error != "fail":
-            quarantine = typed_all.where(F.size(TYPED_FLAG) > 0).select(
-                "file_name", "record_no", F.col("__raw_row_id").alias("raw_row_id"),
-                F.col(TYPED_FLAG).alias("failed_columns"))
             written.append(self.store.write("quarantine", quarantine))
         typed = typed_all.where(F.size(TYPED_FLAG) == 0).drop(TYPED_FLAG, "__raw_row_id")
         history_rows = self.bronze()
@@ -360,8 +360,10 @@ class WarehouseLoader:
         stored = self.spark.read.parquet(bronze_written.path)
         seconds = time.monotonic() - start
         appended = stored.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
-        log = _per_file_log(files, files.select("file_name", "rows"), "staging", seconds).unionByName(
-            _per_file_log(files, appended, "bronze", seconds))
+        quarantined = quarantine.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+        log = (_per_file_log(files, files.select("file_name", "rows"), "staging", seconds)
+               .unionByName(_per_file_log(files, appended, "bronze", seconds))
+               .unionByName(_per_file_log(files, quarantined, "quarantine", seconds)))
         failure = None
         if stop is not None:
             message = (f"file {stop['file_name']} record {stop['record_no']} cannot be typed; "
@@ -384,13 +386,22 @@ class WarehouseLoader:
                 f"{r['constraint_name']}={r['violations']}" for r in bad))
 
     def refresh_silver(self, load_time: dt.datetime | None = None) -> DataFrame:
-        """Replace silver with the refined latest versions; the old silver stays on failure."""
+        """Replace silver with the refined latest versions; the old silver stays on failure.
+
+        The rejected latest versions, with their failed rules, are stored beside it
+        and committed together with it.
+        """
         bronze = self.bronze()
         if bronze is None:
             raise LoadError("bronze is empty")
-        latest = silver_plan.latest_versions(bronze)
+        latest = self.store.scratch("latest", silver_plan.latest_versions(bronze))
         candidate = silver_plan.refine(latest, load_time or _now(), self.ignore_case)
-        return self.store.replace("silver", candidate, validate=self._check)
+        silver_written = self.store.write("silver", candidate, "replace")
+        stored = self.spark.read.parquet(silver_written.path)
+        self._check(stored)
+        rejects_written = self.store.write("silver_rejects", silver_plan.rejects(latest, self.ignore_case), "replace")
+        self.store.commit(silver_written, rejects_written)
+        return stored
 
     def publish_gold(self) -> dict[str, DataFrame]:
         """Store the dimensions and the fact for the current silver.
@@ -422,15 +433,17 @@ class WarehouseLoader:
 
     # -- whole cycle ------------------------------------------------------------------
 
-    def run(self, staged: DataFrame, load_time: dt.datetime | None = None, publish: bool = False,
+    def run(self, staged: DataFrame, load_time: dt.datetime | None = None, publish: bool = True,
             files: DataFrame | None = None) -> DataFrame:
         """Load all pending files: bronze, then silver; log every file and layer.
 
         A failing layer is logged as failed and raised after logging; data of the
-        earlier layers stays committed, so a rerun resumes with the next file.
+        earlier layers stays committed, so a rerun resumes with the next file. The
+        pending records replace the staging table first; with ``publish`` gold is
+        rebuilt for the new silver.
         """
         load_time = load_time or _now()
-        pending = self.pending(staged)
+        pending = self.store.replace("staging", self.pending(staged))
         if files is None:
             files = pending.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
         else:
