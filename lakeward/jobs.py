@@ -316,3 +316,36 @@ def load_timing_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     from lakeward.plans.warehouse import new_root
     from lakeward.sources.feed import read_extract_records
     return load_timings(spark, read_extract_records(spark, source_dir), new_root(spark, "timing"))
+
+
+# --- further jobs of the warehouse --------------------------------------------------
+
+def csv_quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hand-made CSV records set aside for a wrong field count, with file, first line and count."""
+    from lakeward.sources.csv_files import land_csv_lines
+    from lakeward.sources.feed import read_csv_lines
+    _, ragged = land_csv_lines(read_csv_lines(spark, source_dir))
+    return ragged.select("file_name", "record_no", "field_count")
+
+
+def customer_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.audit import customer_attribute_history as attribute_history
+    return attribute_history(warehouse_for(spark, source_dir).bronze)
+
+
+def silver_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.audit import silver_quality_trend as trend
+    w = warehouse_for(spark, source_dir)
+    latest = w.latest.select("row_id", "bronze_id").join(w.bronze.select("bronze_id", "source_received_at"),
+                                                         "bronze_id")
+    return trend(latest, silver_plan.rejects(w.latest))
+
+
+def stable_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.history import stable_product_dimension
+    return stable_product_dimension(warehouse_for(spark, source_dir).bronze)
+
+
+def stable_location_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeward.plans.history import stable_location_dimension
+    return stable_location_dimension(warehouse_for(spark, source_dir).bronze)

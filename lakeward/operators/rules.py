@@ -35,10 +35,6 @@ def not_null(column: str) -> Rule:
     return Rule(f"not_null_{column}", F.col(column).isNotNull())
 
 
-def one_of(name: str, column: str, check: Column) -> Rule:
-    return Rule(name, check)
-
-
 def all_pass(rules: Sequence[Rule]) -> Column:
     cond = F.lit(True)
     for r in rules:

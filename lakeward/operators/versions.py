@@ -51,13 +51,16 @@ def new_versions(batch: DataFrame, history: DataFrame, columns: Sequence[str],
                  text_columns: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """Versions of ``batch`` (first record of each) equal to no row of ``history``.
 
-    History is narrowed to the batch's keys by the join itself; the first column of
-    ``columns`` is the business key and is never null.
+    The first of ``columns`` is the business key and is never null; history is
+    narrowed to the keys the batch holds before its versions are compared.
     """
+    key = columns[0]
     firsts = first_versions(batch, columns, text_columns, arrival)
-    known = history.select(*version_key(history, columns, text_columns)).distinct()
+    relevant = history.join(batch.select(key).distinct(), key, "left_semi")
+    known = relevant.select(*version_key(relevant, columns, text_columns)).distinct()
+    known = known.select(*[F.col(f"__vk_{c}").alias(f"__h_{c}") for c in columns])
     probe = firsts.select("*", *version_key(firsts, columns, text_columns))
-    cond = [probe[f"__vk_{c}"].eqNullSafe(known[f"__vk_{c}"]) for c in columns]
+    cond = [probe[f"__vk_{c}"].eqNullSafe(known[f"__h_{c}"]) for c in columns]
     return probe.join(known, cond, "left_anti").drop(*[f"__vk_{c}" for c in columns])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.operators.ordinal import with_ordinal
-from lakeward.operators.versions import first_versions, version_key
+from lakeward.operators.versions import first_versions, new_versions, version_key
 from lakeward.session import ensure_checkpoint_dir
 from lakeward.schemas import BRONZE_COLUMNS, BUSINESS_COLUMNS, TEXT_COLUMNS
 
@@ -66,12 +66,7 @@ def new_versions_for_file(typed: DataFrame, file_name: str) -> DataFrame:
     if first is None:
         return target.select(*BUSINESS_COLUMNS)
     earlier = typed.where(loaded_before(first["received_at"], file_name))
-    earlier = earlier.join(target.select("row_id").distinct(), "row_id", "left_semi")
-    firsts = first_versions(target, BUSINESS_COLUMNS, TEXT_COLUMNS, ARRIVAL)
-    known = earlier.select(*version_key(earlier, BUSINESS_COLUMNS, TEXT_COLUMNS)).distinct()
-    probe = firsts.select("*", *version_key(firsts, BUSINESS_COLUMNS, TEXT_COLUMNS))
-    cond = [probe[f"__vk_{c}"].eqNullSafe(known[f"__vk_{c}"]) for c in BUSINESS_COLUMNS]
-    return probe.join(known, cond, "left_anti").select(*BUSINESS_COLUMNS)
+    return new_versions(target, earlier, BUSINESS_COLUMNS, TEXT_COLUMNS, ARRIVAL).select(*BUSINESS_COLUMNS)
 
 
 def files_before_first_failure(staged_typed: DataFrame) -> DataFrame:

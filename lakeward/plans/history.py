@@ -20,7 +20,8 @@ from lakeward.operators.ordinal import running_totals, with_neighbor, with_ordin
 from lakeward.operators.rules import all_pass
 from lakeward.plans import silver as silver_plan
 from lakeward.plans.bronze import LOAD_ORDER
-from lakeward.schemas import BUSINESS_COLUMNS, DIM_CUSTOMER_ATTRS, SILVER_COLUMNS, TEXT_COLUMNS
+from lakeward.schemas import (BUSINESS_COLUMNS, DIM_CUSTOMER_ATTRS, DIM_LOCATION_ATTRS, DIM_PRODUCT_ATTRS,
+                              SILVER_COLUMNS, TEXT_COLUMNS)
 
 SILVER_STATE_COLUMNS = [c for c in SILVER_COLUMNS if c != "dwh_create_date"]
 
@@ -180,7 +181,8 @@ def stable_dimension(bronze: DataFrame, attributes: list[str], key: str,
                            F.col("__at.source_file").alias("first_file"))
     offset = 0
     if stored is not None:
-        firsts = firsts.join(stored.select(*attributes), attributes, "left_anti")
+        known = stored.select(*[F.col(a).alias(f"__s_{a}") for a in attributes])
+        firsts = firsts.join(known, [firsts[a].eqNullSafe(known[f"__s_{a}"]) for a in attributes], "left_anti")
         offset = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     numbered = with_ordinal(firsts, ["__received", "first_file", *attributes], "__k")
     added = numbered.select((F.col("__k") + F.lit(offset)).alias(key), *attributes, "first_file")
@@ -189,3 +191,11 @@ def stable_dimension(bronze: DataFrame, attributes: list[str], key: str,
 
 def stable_customer_dimension(bronze: DataFrame) -> DataFrame:
     return stable_dimension(bronze, DIM_CUSTOMER_ATTRS, "customer_key")
+
+
+def stable_product_dimension(bronze: DataFrame) -> DataFrame:
+    return stable_dimension(bronze, DIM_PRODUCT_ATTRS, "product_key")
+
+
+def stable_location_dimension(bronze: DataFrame) -> DataFrame:
+    return stable_dimension(bronze, DIM_LOCATION_ATTRS, "location_key")

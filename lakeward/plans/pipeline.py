@@ -29,15 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.operators.ordinal import with_ordinal
-from lakeward.operators.versions import first_versions, version_key
+from lakeward.operators.versions import first_versions, new_versions
 from lakeward.plans import bronze as bronze_plan
 from lakeward.plans import history
 from lakeward.plans import silver as silver_plan
 from lakeward.plans.gold import build_gold
 from lakeward.plans.staging import TYPED_FLAG, type_records
 from lakeward.schemas import (
-    BRONZE_COLUMNS, BRONZE_LINEAGE_COLUMNS, BUSINESS_COLUMNS, DIM_CUSTOMER_ATTRS, DIM_LOCATION_ATTRS,
-    DIM_PRODUCT_ATTRS, TEXT_COLUMNS,
+    BRONZE_LINEAGE_COLUMNS, BUSINESS_COLUMNS, DIM_CUSTOMER_ATTRS, DIM_LOCATION_ATTRS, DIM_PRODUCT_ATTRS,
+    TEXT_COLUMNS,
 )
 
 LAYERS = ("staging", "bronze", "silver", "gold")
@@ -302,16 +302,9 @@ class WarehouseLoader:
                                                              *BUSINESS_COLUMNS))
                 return bronze_plan.compare_latest_versions(combined).where(F.col("file_name") != "")
             return bronze_plan.compare_latest_versions(typed)
-        firsts = first_versions(typed, BUSINESS_COLUMNS, TEXT_COLUMNS, bronze_plan.ARRIVAL)
         if history_rows is None:
-            return firsts
-        keys = [f"__vk_{c}" for c in BUSINESS_COLUMNS]
-        relevant = history_rows.join(typed.select("row_id").distinct(), "row_id", "left_semi")
-        known = relevant.select(*version_key(relevant, BUSINESS_COLUMNS, TEXT_COLUMNS)).distinct()
-        known = known.select(*[F.col(k).alias(f"__h{k}") for k in keys])
-        probe = firsts.select("*", *version_key(firsts, BUSINESS_COLUMNS, TEXT_COLUMNS))
-        cond = [probe[k].eqNullSafe(known[f"__h{k}"]) for k in keys]
-        return probe.join(known, cond, "left_anti").drop(*keys)
+            return first_versions(typed, BUSINESS_COLUMNS, TEXT_COLUMNS, bronze_plan.ARRIVAL)
+        return new_versions(typed, history_rows, BUSINESS_COLUMNS, TEXT_COLUMNS, bronze_plan.ARRIVAL)
 
     def load_bronze(self, staged: DataFrame, load_time: dt.datetime | None = None,
                     files: DataFrame | None = None, skip_loaded: bool = True) -> DataFrame:
@@ -484,6 +477,3 @@ class WarehouseLoader:
         deltas = history.file_deltas(versions).where(F.col("file_name") != "")
         return history.accumulate(files, deltas, rows_before, sales_before, profit_before)
 
-
-def bronze_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BRONZE_COLUMNS)

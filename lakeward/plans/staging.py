@@ -65,7 +65,3 @@ def quarantined_rows(staged: DataFrame, keys: tuple[str, ...] = ("file_name", "r
     return t.where(F.size(TYPED_FLAG) > 0).select(
         *keys, F.col("__raw_row_id").alias("raw_row_id"), F.col(TYPED_FLAG).alias("failed_columns"))
 
-
-def split_typed(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantine) of staged records in one typing pass each."""
-    return typed_rows(staged), quarantined_rows(staged)

@@ -599,3 +599,42 @@ SELECT a.file_name, m.file_name IS NOT NULL AS in_manifest, CAST(m.declared_rows
             WHEN m.declared_rows = COALESCE(e.n, 0) + COALESCE(c.n, 0) THEN 'match' ELSE 'mismatch' END AS status
 FROM all_files a LEFT JOIN extract_manifest m USING (file_name) LEFT JOIN ext e USING (file_name)
      LEFT JOIN csv c USING (file_name)"""
+
+CUSTOMER_ATTRIBUTE_HISTORY_SQL = with_chain("""
+SELECT trim(customer_id, ' ') AS customer_id, trim(customer_name, ' ') AS customer_name, trim(segment, ' ') AS segment,
+       CAST(count(*) AS BIGINT) AS versions,
+       arg_min(source_file, (source_received_at, source_file)) AS first_file, min(source_received_at) AS first_received_at,
+       arg_max(source_file, (source_received_at, source_file)) AS last_file, max(source_received_at) AS last_received_at
+FROM bronze WHERE customer_id IS NOT NULL GROUP BY 1, 2, 3""")
+
+SILVER_QUALITY_TREND_SQL = with_chain(f"""
+, lw AS (SELECT l.row_id, CAST(timezone('UTC', b.source_received_at) AS DATE) AS d FROM latest l
+         JOIN bronze b USING (bronze_id)),
+wk AS (SELECT row_id, d - CAST((dayofweek(d) + 6) % 7 AS INTEGER) AS arrival_week FROM lw),
+rej AS (SELECT row_id, {_failed_list()} AS failed_rules FROM latest WHERE NOT ({_all_pass()})),
+j AS (SELECT wk.arrival_week, wk.row_id, rej.failed_rules FROM wk LEFT JOIN rej USING (row_id)),
+per_week AS (SELECT arrival_week, count(*) AS lines, count(failed_rules) AS rejected FROM j GROUP BY arrival_week),
+rules AS (SELECT arrival_week, rule_name, count(*) AS n FROM (SELECT arrival_week, unnest(failed_rules) AS rule_name FROM j)
+          GROUP BY 1, 2),
+top AS (SELECT arrival_week, rule_name FROM rules
+        QUALIFY row_number() OVER (PARTITION BY arrival_week ORDER BY n DESC, rule_name) = 1)
+SELECT p.arrival_week, CAST(p.lines AS BIGINT) AS lines, CAST(p.rejected AS BIGINT) AS rejected_lines,
+       {ratio_sql("p.rejected", 0, "p.lines", 0, 4, 9)} AS rejected_share, t.rule_name AS top_rule
+FROM per_week p LEFT JOIN top t USING (arrival_week)""")
+
+
+def _stable_keys_sql(key: str, attrs: list[str]) -> str:
+    trimmed = ", ".join(f"trim({a}, ' ') AS {a}" if a in _TEXT else a for a in attrs)
+    part = ", ".join(f"trim({a}, ' ')" if a in _TEXT else a for a in attrs)
+    return with_chain(f"""
+, {_EFFECTIVE.strip()},
+members AS (
+  SELECT {trimmed}, source_received_at, source_file FROM eff WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY {part} ORDER BY source_received_at, source_file) = 1)
+SELECT CAST(row_number() OVER (ORDER BY source_received_at, source_file, {_nf(attrs)}) AS BIGINT) AS {key},
+       {", ".join(attrs)}, source_file AS first_file
+FROM members""")
+
+
+STABLE_PRODUCT_KEYS_SQL = _stable_keys_sql("product_key", DIM_PRODUCT_ATTRS)
+STABLE_LOCATION_KEYS_SQL = _stable_keys_sql("location_key", DIM_LOCATION_ATTRS)
