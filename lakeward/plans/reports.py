@@ -166,9 +166,11 @@ def _customer_orders(g: Gold) -> DataFrame:
 
 
 def top_customers_by_sales(g: Gold, n: int = 10) -> DataFrame:
-    t = _customer_orders(g).groupBy("customer_id", "customer_name", "segment").agg(
+    # A customer key stands for exactly one (id, name, segment), so the key is the group.
+    per_key = g.fact.groupBy("customer_key").agg(
         _sum("sales", "total_sales"), _sum("profit", "total_profit"),
         F.count_distinct("order_number").alias("total_orders"))
+    t = per_key.join(g.customer, "customer_key")
     t = t.select("customer_id", "customer_name", "segment", _money("total_sales"), _money("total_profit"),
                  F.col("total_orders").cast("long"))
     return top_n(t, n, [F.desc("total_sales"), "customer_id", "customer_name", "segment"])
