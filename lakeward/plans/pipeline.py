@@ -107,6 +107,13 @@ class WarehouseStore:
             names.append(name)
         return names
 
+    def define_table(self, table: str, schema: T.StructType, replace: bool = False) -> DataFrame:
+        """Create ``table`` empty with a declared schema, unless it exists (or ``replace``)."""
+        current = self.read(table)
+        if current is not None and not replace:
+            return current
+        return self.replace(table, self.spark.createDataFrame([], schema))
+
     # -- commit log ---------------------------------------------------------------
 
     def ensure_commit_log(self) -> str:

@@ -66,3 +66,29 @@ def test_clustered_silver_reads_back_whole_and_prunes(spark, scratch):
     part = [d for d in os.listdir((scratch + "/clustered").removeprefix("file:")) if d.startswith("order_year=")]
     assert sorted(part) == sorted(f"order_year={y}" for y in
                                   [r[0] for r in silver.select("order_year").distinct().collect()])
+
+
+def test_define_table_declares_an_empty_schema_once(spark, scratch):
+    from lakeward.schemas import SILVER_SCHEMA
+    store = WarehouseStore(spark, scratch + "/wh")
+    created = store.define_table("silver", SILVER_SCHEMA)
+    assert created.count() == 0 and created.schema.simpleString() == SILVER_SCHEMA.simpleString()
+    store.define_table("silver", SILVER_SCHEMA)
+    assert len(store.commits("silver")) == 1
+
+
+def test_read_raw_csv_from_storage(spark, scratch):
+    from lakeward.sources.csv_files import read_raw_csv
+    path = scratch.removeprefix("file:") + "/manual.csv"
+    # A made-up hand-made file: quoted comma and quote, a line break in a field, a ragged record.
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("Line Ref,Order No,A,B,C,D,E,F,G,H,I,J,K,L,M,N,O,P,Q,R,S\r\n")
+        f.write('1,O-1,2023-01-01,2023-01-04,Standard Class,C-1,"Ada\r\nPark",Consumer,US,Austin,Texas,,Central,'
+                'P-1,Furniture,Chairs,"Chair, 18"" seat",100.00,2,0.20,25.00\r\n')
+        f.write("2,O-2,2023-01-01\r\n")
+    rows = read_raw_csv(spark, path).collect()
+    good = [r for r in rows if r["_corrupt_record"] is None]
+    assert len(rows) == 2 and len(good) == 1
+    # A line break inside a quoted field comes back as "\n", as in landing from lines.
+    assert good[0]["customer_name"] == "Ada\nPark" and good[0]["product_name"] == 'Chair, 18" seat'
+    assert good[0]["postal_code"] is None
