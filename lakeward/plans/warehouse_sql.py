@@ -496,7 +496,6 @@ SELECT f.file_name, f.received_at, CAST(f.records AS BIGINT) AS records, CAST(f.
        CAST(COALESCE(c.new_row_ids, 0) AS BIGINT) AS new_row_ids,
        CAST(COALESCE(c.changed_row_ids, 0) AS BIGINT) AS changed_row_ids
 FROM files f LEFT JOIN c USING (file_name)""")
-STREAM_FILE_LOAD_METRICS_SQL = BATCH_LOAD_SUMMARY_SQL
 
 _EFFECTIVE = f"""
 eff AS (
@@ -580,11 +579,6 @@ SILVER_CONSTRAINT_CHECK_SQL = with_chain(
         f"SELECT '{name}', CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) FROM silver"
         for name, cond in _CONSTRAINTS))
 
-STREAM_DAILY_SALES_TOTALS_SQL = with_chain(f"""
-SELECT order_date, CAST(count(*) AS BIGINT) AS lines, CAST(sum(sales) AS {M}) AS total_sales,
-       CAST(sum(profit) AS {M}) AS total_profit
-FROM silver GROUP BY order_date""")
-
 MANIFEST_RECONCILIATION_SQL = """
 WITH l AS (SELECT file_name, line_no, line, length(line) - length(replace(line, '"', '')) AS q FROM raw_csv_lines),
 o AS (SELECT *, COALESCE(sum(q) OVER (PARTITION BY file_name ORDER BY line_no
