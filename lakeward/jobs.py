@@ -300,7 +300,9 @@ def silver_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     for part in (records.where(F.col("received_at") <= F.lit(half)), records):
         loader.load_bronze(part)
         merger.merge_pending()
-    return store.read("silver")
+    from lakeward.schemas import SILVER_SCHEMA
+    silver = store.read("silver")
+    return silver.select(*SILVER_SCHEMA.fieldNames()) if silver is not None else spark.createDataFrame([], SILVER_SCHEMA)
 
 
 def run_load_cycle(spark: SparkSession, source_dir: str) -> DataFrame:

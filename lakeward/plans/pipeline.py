@@ -46,7 +46,7 @@ COMMIT_FIELDS = [
     T.StructField("table", T.StringType()), T.StructField("kind", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("files", T.ArrayType(T.StringType())),
     T.StructField("rows", T.LongType()), T.StructField("batch", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("committed_at", T.TimestampType()), T.StructField("part", T.LongType()),
 ]
 # Each commit is written to its own ``commit=<id>`` folder, so concurrent writers never
 # share an output folder; the folder name comes back as the ``commit`` column.
@@ -62,13 +62,18 @@ LOG_SCHEMA = T.StructType([
 
 @dataclass
 class Written:
-    """A folder written for a table but not yet committed."""
+    """A folder written for a table but not yet committed.
+
+    ``kind`` is ``append``, ``replace`` (the whole table), ``base_part`` (one part of a
+    whole-table version written in parts) or ``part`` (a new version of one part).
+    """
 
     table: str
     kind: str
     path: str
     rows: int
     files: list[str]
+    part: int | None = None
 
 
 def log_rows(rows: DataFrame) -> DataFrame:
@@ -144,7 +149,8 @@ class WarehouseStore:
         objects and refresh at the start of each unit of work.
         """
         if self._cached_log is None:
-            rows = self.commit_log().select("table", "kind", "path", "files", "rows", "batch", "committed_at").collect()
+            rows = self.commit_log().select("table", "kind", "path", "files", "rows", "batch", "committed_at",
+                                            "part").collect()
             self._cached_log = sorted(rows, key=lambda r: (r["committed_at"], r["batch"] or ""))
         return [r for r in self._cached_log if table is None or r["table"] == table]
 
@@ -165,6 +171,25 @@ class WarehouseStore:
         replaced = [r["path"] for r in self.commits(table) if r["kind"] == "replace"]
         return replaced[-1] if replaced else None
 
+    def current_parts(self, table: str) -> dict[int, str] | None:
+        """Part number to folder of a table stored in parts, or None if its current version is whole.
+
+        The latest whole-table version sets the parts; later part commits replace
+        single parts (an empty path is a part with no rows).
+        """
+        parts: dict[int, str] | None = None
+        base_batch = None
+        for r in self.commits(table):
+            if r["kind"] == "replace":
+                parts, base_batch = None, None
+            elif r["kind"] == "base_part":
+                if r["batch"] != base_batch:
+                    parts, base_batch = {}, r["batch"]
+                parts[r["part"]] = r["path"]
+            elif r["kind"] == "part" and parts is not None:
+                parts[r["part"]] = r["path"]
+        return parts
+
     def loaded_files(self, table: str = "bronze") -> DataFrame:
         """Names of the files whose load into ``table`` is committed.
 
@@ -180,6 +205,11 @@ class WarehouseStore:
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The committed content of ``table``, or None if it has never been written."""
         paths = self.appended_paths(table)
+        parts = self.current_parts(table)
+        if not paths and parts is not None:
+            paths = [p for p in parts.values() if p]
+            if not paths:
+                return self.spark.createDataFrame([], schema) if schema is not None else None
         if not paths:
             current = self.current_path(table)
             paths = [current] if current else []
@@ -207,7 +237,7 @@ class WarehouseStore:
     def commit(self, *written: Written) -> None:
         """Make written folders visible with one commit-log file."""
         at, batch = _now(), uuid.uuid4().hex
-        rows = [(w.table, w.kind, w.path, w.files, int(w.rows), batch, at) for w in written]
+        rows = [(w.table, w.kind, w.path, w.files, int(w.rows), batch, at, w.part) for w in written]
         folder = f"{self._commit_path}/commit={at:%Y%m%d%H%M%S%f}-{batch[:8]}"
         self.spark.createDataFrame(rows, COMMIT_ROW_SCHEMA).coalesce(1).write.parquet(folder)
         self._cached_log = None
@@ -228,6 +258,18 @@ class WarehouseStore:
         self.commit(w)
         return stored
 
+    def write_parts(self, table: str, df: DataFrame, part: str, parts: list[int], kind: str) -> list[Written]:
+        """Write ``df`` split by the integer column ``part`` into one folder per part.
+
+        Every listed part gets a commit row, also when it has no rows any more.
+        """
+        path = self._new_folder(table)
+        df.write.mode("errorifexists").partitionBy(part).parquet(path)
+        stored = self.spark.read.parquet(path)
+        present = {r[part]: r["n"] for r in stored.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect()}
+        return [Written(table, kind, f"{path}/{part}={k}" if k in present else "", present.get(k, 0), [], int(k))
+                for k in sorted(set(parts) | set(present))]
+
     def scratch(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result of one load to a new folder and read it back.
 

@@ -92,3 +92,24 @@ def test_read_raw_csv_from_storage(spark, scratch):
     # A line break inside a quoted field comes back as "\n", as in landing from lines.
     assert good[0]["customer_name"] == "Ada\nPark" and good[0]["product_name"] == 'Chair, 18" seat'
     assert good[0]["postal_code"] is None
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark, scratch):
+    from decimal import Decimal
+
+    from lakeward.plans.merge import SilverMerger
+    from tests.conftest import record, staged
+    store = WarehouseStore(spark, scratch + "/wh")
+    loader, merger = WarehouseLoader(store), SilverMerger(store)
+    first = [("f1", "2023-01-09T03:00:00", [record(), record(row_id="200000"), record(row_id="400000")])]
+    loader.load_bronze(staged(spark, first))
+    merger.merge_pending()
+    second = [("f2", "2023-01-16T03:00:00", [record(sales="120"), record(row_id="400000", quantity="0")])]
+    loader.load_bronze(staged(spark, second))
+    merger.merge_pending()
+    parts = [r for r in store.commits("silver") if r["kind"] == "part"]
+    assert sorted(r["part"] for r in parts) == [0, 6]
+    got = {r["row_id"]: r["sales"] for r in store.read("silver").collect()}
+    assert got == {1: Decimal("120.0000"), 200000: Decimal("100.0000")}
+    log = store.read("merge_log").orderBy("merged_at").collect()
+    assert [(r["inserted"], r["updated"], r["deleted"]) for r in log] == [(3, 0, 0), (0, 1, 1)]
