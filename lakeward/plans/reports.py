@@ -60,6 +60,7 @@ def _partials(fact: DataFrame, keys: list[str], with_orders: bool = False) -> Da
 # --- product reports -------------------------------------------------------------
 
 def margin_by_subcategory(g: Gold) -> DataFrame:
+    """Sales, profit and margin percentage per category and sub-category, best margin first."""
     p = _partials(g.fact, ["product_key"]).join(g.product, "product_key")
     out = p.groupBy("category", "sub_category").agg(_sum("sales", "total_sales"), _sum("profit", "total_profit"))
     return out.select("category", "sub_category", _money("total_sales"), _money("total_profit"),
@@ -73,6 +74,7 @@ def _product_totals(g: Gold) -> DataFrame:
 
 
 def top_loss_products(g: Gold, n: int = 10) -> DataFrame:
+    """The ``n`` products (id, name, category) with the largest net loss."""
     t = _product_totals(g).where(F.col("total_profit") < 0)
     t = t.select("product_id", "product_name", "category", _money("total_profit"), _money("total_sales"),
                  F.col("orders_count").cast("long"))
@@ -80,12 +82,14 @@ def top_loss_products(g: Gold, n: int = 10) -> DataFrame:
 
 
 def top_profit_products(g: Gold, n: int = 10) -> DataFrame:
+    """The ``n`` most profitable products (id, name, category)."""
     t = _product_totals(g).select("product_id", "product_name", "category", _money("total_profit"),
                                   _money("total_sales"))
     return top_n(t, n, [F.desc("total_profit"), "product_id", "product_name", "category"])
 
 
 def margin_by_discount_band(g: Gold) -> DataFrame:
+    """Lines, mean stored line margin and profit per discount band, best margin first."""
     out = g.fact.groupBy(discount_band(F.col("discount")).alias("discount_band")).agg(
         F.count(F.lit(1)).alias("line_items"), F.sum("profit_margin").alias("__pm"),
         F.count("profit_margin").alias("__n"), _sum("profit", "total_profit"))
@@ -95,6 +99,7 @@ def margin_by_discount_band(g: Gold) -> DataFrame:
 
 
 def discount_band_by_category(g: Gold) -> DataFrame:
+    """Discount band figures split by product category."""
     banded = g.fact.withColumn("discount_band", discount_band(F.col("discount")))
     p = banded.groupBy("product_key", "discount_band").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
@@ -107,6 +112,7 @@ def discount_band_by_category(g: Gold) -> DataFrame:
 
 
 def product_profitability(g: Gold) -> DataFrame:
+    """Lines, quantity, sales and profit of every product, flagging net losses."""
     p = _partials(g.fact, ["product_key"]).join(g.product, "product_key")
     out = p.groupBy("product_id", "category", "sub_category", "product_name").agg(
         _sum("lines"), _sum("quantity", "total_quantity"), _sum("sales", "total_sales"),
@@ -117,12 +123,14 @@ def product_profitability(g: Gold) -> DataFrame:
 
 
 def sales_by_category(g: Gold) -> DataFrame:
+    """Sales and profit per category, highest sales first."""
     p = _partials(g.fact, ["product_key"]).join(g.product, "product_key")
     out = p.groupBy("category").agg(_sum("sales", "total_sales"), _sum("profit", "total_profit"))
     return out.select("category", _money("total_sales"), _money("total_profit")).orderBy(F.desc("total_sales"))
 
 
 def loss_share_by_category(g: Gold) -> DataFrame:
+    """Lines, loss-making lines, their share and the total loss per category."""
     p = _partials(g.fact, ["product_key"]).join(g.product, "product_key")
     out = p.groupBy("category").agg(_sum("lines", "line_items"), _sum("loss_lines"), _sum("loss", "__loss"))
     return out.select("category", F.col("line_items").cast("long"), F.col("loss_lines").cast("long"),
@@ -139,6 +147,7 @@ def _ship_mode_totals(g: Gold) -> DataFrame:
 
 
 def profit_by_ship_mode(g: Gold) -> DataFrame:
+    """Lines, sales, profit and the truncated integer mean delay per ship mode."""
     t = _ship_mode_totals(g)
     return t.select("ship_mode", F.col("line_items").cast("long"), _money("total_sales"), _money("total_profit"),
                     int_mean(F.col("__delay"), F.col("__n")).cast("decimal(9,2)").alias("avg_shipping_delay_days")
@@ -146,12 +155,14 @@ def profit_by_ship_mode(g: Gold) -> DataFrame:
 
 
 def profit_by_ship_mode_exact_mean(g: Gold) -> DataFrame:
+    """As ``profit_by_ship_mode`` with the exact mean delay rounded once."""
     t = _ship_mode_totals(g)
     return t.select("ship_mode", F.col("line_items").cast("long"), _money("total_sales"), _money("total_profit"),
                     _pct("__delay", "__n", "avg_shipping_delay_days", multiplier=1)).orderBy(F.desc("total_profit"))
 
 
 def shipping_delay_distribution(g: Gold) -> DataFrame:
+    """Lines and sales per ship mode and whole number of delay days."""
     out = g.fact.groupBy("ship_mode", "shipping_delay_days").agg(
         F.count(F.lit(1)).alias("line_items"), _sum("sales", "total_sales"))
     return out.select("ship_mode", "shipping_delay_days", F.col("line_items").cast("long"),
@@ -166,6 +177,7 @@ def _customer_orders(g: Gold) -> DataFrame:
 
 
 def top_customers_by_sales(g: Gold, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the highest sales, with profit and distinct orders."""
     # A customer key stands for exactly one (id, name, segment), so the key is the group.
     per_key = g.fact.groupBy("customer_key").agg(
         _sum("sales", "total_sales"), _sum("profit", "total_profit"),
@@ -177,6 +189,7 @@ def top_customers_by_sales(g: Gold, n: int = 10) -> DataFrame:
 
 
 def segment_contribution(g: Gold) -> DataFrame:
+    """Customers, sales, profit and share of all sales per segment."""
     p = _partials(g.fact, ["customer_key"]).join(g.customer, "customer_key")
     t = p.groupBy("segment").agg(F.count_distinct("customer_id").alias("customer_count"),
                                  _sum("sales", "total_sales"), _sum("profit", "total_profit"))
@@ -186,6 +199,7 @@ def segment_contribution(g: Gold) -> DataFrame:
 
 
 def repeat_vs_one_time(g: Gold) -> DataFrame:
+    """Customer count and sales of one-time versus repeat customers (by customer id)."""
     per_customer = _customer_orders(g).groupBy("customer_id").agg(
         F.count_distinct("order_number").alias("__orders"), F.sum("sales").alias("__sales"))
     typed = per_customer.withColumn(
@@ -195,6 +209,7 @@ def repeat_vs_one_time(g: Gold) -> DataFrame:
 
 
 def order_value_by_segment(g: Gold) -> DataFrame:
+    """Distinct orders, sales and average order value per segment."""
     t = _customer_orders(g).groupBy("segment").agg(
         F.count_distinct("order_number").alias("total_orders"), _sum("sales", "total_sales"))
     return t.select("segment", F.col("total_orders").cast("long"), _money("total_sales"),
@@ -203,6 +218,7 @@ def order_value_by_segment(g: Gold) -> DataFrame:
 
 
 def customer_value_quartiles(g: Gold) -> DataFrame:
+    """Every customer's lifetime sales and profit with a value quartile (1 is the top)."""
     p = _partials(g.fact, ["customer_key"]).join(g.customer, "customer_key")
     t = p.groupBy("customer_id", "customer_name", "segment").agg(
         _sum("sales", "lifetime_sales"), _sum("profit", "lifetime_profit"))
@@ -213,6 +229,7 @@ def customer_value_quartiles(g: Gold) -> DataFrame:
 
 
 def top_customers_by_profit(g: Gold, n: int = 10) -> DataFrame:
+    """The ``n`` customer names (per segment) with the highest profit."""
     p = _partials(g.fact, ["customer_key"]).join(g.customer, "customer_key")
     t = p.groupBy("customer_name", "segment").agg(_sum("profit", "total_profit"))
     t = t.select("customer_name", "segment", _money("total_profit"))
@@ -220,6 +237,7 @@ def top_customers_by_profit(g: Gold, n: int = 10) -> DataFrame:
 
 
 def customer_lifetime_summary(g: Gold) -> DataFrame:
+    """Orders, lines, lifetime sales and profit, first and last order per customer id."""
     per_order = g.fact.groupBy("customer_key", "order_number").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
         F.min("order_date_key").alias("first"), F.max("order_date_key").alias("last"))
@@ -240,6 +258,7 @@ def _by_date(g: Gold, extra: list[str] | None = None) -> DataFrame:
 
 
 def monthly_trend(g: Gold) -> DataFrame:
+    """Sales and profit per calendar month of the order date."""
     t = _by_date(g).groupBy("year", "month", "month_name").agg(_sum("sales", "total_sales"),
                                                                _sum("profit", "total_profit"))
     return t.select("year", "month", "month_name", _money("total_sales"), _money("total_profit")).orderBy(
@@ -247,17 +266,20 @@ def monthly_trend(g: Gold) -> DataFrame:
 
 
 def monthly_sales(g: Gold) -> DataFrame:
+    """Sales per calendar month of the order date."""
     t = _by_date(g).groupBy("year", "month", "month_name").agg(_sum("sales", "total_sales"))
     return t.select("year", "month", "month_name", _money("total_sales")).orderBy("year", "month")
 
 
 def yoy_growth(g: Gold) -> DataFrame:
+    """Sales per year with the previous present year's sales and the growth percentage."""
     t = _by_date(g).groupBy("year").agg(_sum("sales", "total_sales")).select("year", _money("total_sales"))
     t = period_growth(t, "year", "total_sales", "prior_year_sales", "yoy_growth_pct")
     return t.select("year", "total_sales", "prior_year_sales", "yoy_growth_pct").orderBy("year")
 
 
 def seasonality(g: Gold) -> DataFrame:
+    """Mean of each calendar month's yearly sales totals over the years that have sales in it."""
     per_year = _by_date(g).groupBy("year", "month", "month_name").agg(_sum("sales", "__total"))
     t = per_year.groupBy("month", "month_name").agg(F.sum("__total").alias("__sum"), F.count(F.lit(1)).alias("__n"))
     return t.select("month", "month_name",
@@ -266,6 +288,7 @@ def seasonality(g: Gold) -> DataFrame:
 
 
 def ship_mode_by_year(g: Gold) -> DataFrame:
+    """Sales and lines per order year and ship mode."""
     t = _by_date(g, ["ship_mode"]).groupBy("year", "ship_mode").agg(
         _sum("sales", "total_sales"), _sum("lines", "line_items"))
     return t.select("year", "ship_mode", _money("total_sales"), F.col("line_items").cast("long")).orderBy(
@@ -277,6 +300,7 @@ def _by_date_product(g: Gold) -> DataFrame:
 
 
 def category_by_year(g: Gold) -> DataFrame:
+    """Sales and profit per order year and category."""
     t = _by_date_product(g).groupBy("year", "category").agg(_sum("sales", "total_sales"),
                                                             _sum("profit", "total_profit"))
     return t.select("year", "category", _money("total_sales"), _money("total_profit")).orderBy(
@@ -284,6 +308,7 @@ def category_by_year(g: Gold) -> DataFrame:
 
 
 def quarterly_sales_by_category(g: Gold) -> DataFrame:
+    """Sales, profit and lines per order year, quarter and category."""
     t = _by_date_product(g).groupBy("year", "quarter", "category").agg(
         _sum("sales", "total_sales"), _sum("profit", "total_profit"), _sum("lines", "line_items"))
     return t.select("year", "quarter", "category", _money("total_sales"), _money("total_profit"),
@@ -291,6 +316,7 @@ def quarterly_sales_by_category(g: Gold) -> DataFrame:
 
 
 def yoy_growth_by_category(g: Gold) -> DataFrame:
+    """Yearly sales growth per category against its previous present year."""
     t = _by_date_product(g).groupBy("category", "year").agg(_sum("sales", "total_sales"))
     t = t.select("category", "year", _money("total_sales"))
     t = period_growth(t, "year", "total_sales", "prior_year_sales", "yoy_growth_pct", partition_by=["category"])
@@ -298,12 +324,14 @@ def yoy_growth_by_category(g: Gold) -> DataFrame:
 
 
 def daily_sales(g: Gold) -> DataFrame:
+    """Lines, sales and profit per order date with its calendar attributes."""
     t = _by_date(g).select("date_key", "full_date", "day_name", "is_weekend", "lines", "sales", "profit")
     return t.select("date_key", "full_date", "day_name", "is_weekend", F.col("lines").cast("long"),
                     _money("sales", "total_sales"), _money("profit", "total_profit"))
 
 
 def weekday_sales(g: Gold) -> DataFrame:
+    """Lines, sales and profit per day of the week of the order date."""
     t = _by_date(g).groupBy("day_name", "is_weekend").agg(_sum("lines"), _sum("sales", "total_sales"),
                                                           _sum("profit", "total_profit"))
     return t.select("day_name", "is_weekend", F.col("lines").cast("long"), _money("total_sales"),
@@ -313,6 +341,7 @@ def weekday_sales(g: Gold) -> DataFrame:
 # --- whole-fact and order reports --------------------------------------------------
 
 def loss_share(g: Gold) -> DataFrame:
+    """One row: share of loss-making lines and the total loss."""
     t = g.fact.agg(F.count(F.lit(1)).alias("__n"), F.count_if("is_loss_making").alias("__loss_n"),
                    F.sum(F.when(F.col("is_loss_making"), F.col("profit")).otherwise(F.lit(0))).alias("__loss"))
     return t.select(_pct("__loss_n", "__n", "loss_ratio", scale=11, precision=38, multiplier=1),
@@ -320,6 +349,7 @@ def loss_share(g: Gold) -> DataFrame:
 
 
 def order_summary(g: Gold) -> DataFrame:
+    """Lines, quantity, sales, profit, order date and loss lines per order."""
     t = g.fact.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("total_quantity"),
         _sum("sales", "total_sales"), _sum("profit", "total_profit"),
@@ -330,6 +360,7 @@ def order_summary(g: Gold) -> DataFrame:
 
 
 def sales_by_region_state(g: Gold) -> DataFrame:
+    """Sales, profit, lines, distinct orders and margin per region and state."""
     p = _partials(g.fact, ["location_key"], with_orders=True).join(g.location, "location_key")
     t = p.groupBy("region", "state").agg(
         _sum("sales", "total_sales"), _sum("profit", "total_profit"), _sum("lines", "line_items"),
@@ -343,6 +374,7 @@ def sales_by_region_state(g: Gold) -> DataFrame:
 # --- approximate reports -----------------------------------------------------------
 
 def approx_monthly_distinct_customers(g: Gold, relative_error: float = 0.01) -> DataFrame:
+    """Exact lines and an estimated distinct customer count per order month."""
     per_key = g.fact.groupBy("order_date_key", "customer_key").agg(F.count(F.lit(1)).alias("lines"))
     t = (per_key.join(g.date, F.col("order_date_key") == F.col("date_key")).join(g.customer, "customer_key")
          .groupBy("year", "month").agg(_sum("lines"), F.approx_count_distinct("customer_id", relative_error)
@@ -351,6 +383,7 @@ def approx_monthly_distinct_customers(g: Gold, relative_error: float = 0.01) ->
 
 
 def approx_line_sales_quantiles(g: Gold, accuracy: int = 10000) -> DataFrame:
+    """Exact lines and approximate median, 90th and 99th percentile line sales per sub-category."""
     lines = g.fact.select("product_key", "sales").join(g.product.select("product_key", "category", "sub_category"),
                                                        "product_key")
     q = F.percentile_approx("sales", [0.5, 0.9, 0.99], accuracy)
