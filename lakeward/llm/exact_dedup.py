@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-from lakeward.llm.frames import merge_blocks, packed, read_documents, stored, unpacked
 
-BLOCK = 1 << 16
-MAX_BITS = 1 << 27
+from lakeward.llm import bloom
+from lakeward.llm.frames import packed, read_documents, stored, unpacked
 
 
 def without_space(text: Column) -> Column:
@@ -24,71 +17,6 @@ def without_space(text: Column) -> Column:
     return kept
 
 
-def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Two places of each 64-bit hash in a filter whose size is a power of 2."""
-    h = hashes.astype(np.int64).view(np.uint64)
-    return np.stack([h & np.uint64(bits - 1), (h >> np.uint64(32)) & np.uint64(bits - 1)]).astype(np.int64)
-
-
-def _met_again(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Merge two filters of (met, met again) halves: what both met has been met again."""
-    half = len(first) // 2
-    again = first[half:] | second[half:] | (first[:half] & second[:half])
-    return np.concatenate([first[:half] | second[:half], again])
-
-
-def repeated_filter(hashes: DataFrame, rows: int) -> np.ndarray:
-    """First pass: the filter of hashes that may occur more than once, as one byte per 8 bits.
-
-    It has 32 bits a row up to 16 MB, and stays at 16 MB beyond. A fuller
-    filter sends more rows through the shuffle, but never misses a repeated one.
-    """
-    bits = min(MAX_BITS, max(8 * BLOCK, 1 << (32 * max(rows, 1) - 1).bit_length()))
-
-    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, again, part = np.zeros(bits, bool), np.zeros(bits, bool), 0
-        for batch in batches:
-            values, counts = np.unique(batch["hash"].to_numpy(), return_counts=True)
-            part = int(values[0] & 0xFFFF) if len(values) else part
-            places = _places(values, bits)
-            repeated = places[:, (counts > 1) | seen[places].all(axis=0)]
-            again[repeated.ravel()] = True
-            seen[places.ravel()] = True
-        seen, again = np.packbits(seen), np.packbits(again)
-        for block in range(len(seen) // BLOCK):
-            cut = slice(block * BLOCK, (block + 1) * BLOCK)
-            if seen[cut].any():
-                yield pd.DataFrame(
-                    {"block": [block], "part": [part], "data": [np.concatenate([seen[cut], again[cut]]).tobytes()]}
-                )
-
-    blocks = hashes.select("hash").coalesce(max(1, rows // 4_000_000 + 8)).mapInPandas(
-        met, "block int, part int, data binary"
-    )
-    return _filled(blocks, bits)
-
-
-def _filled(blocks: DataFrame, bits: int) -> np.ndarray:
-    """Put the merged blocks in place; blocks that no task met stay empty."""
-    every = blocks.sparkSession.range(bits // 8 // BLOCK).select(
-        F.col("id").cast("int").alias("block"), F.lit(0).alias("part"), F.lit(bytes(2 * BLOCK)).alias("data")
-    )
-    merged = merge_blocks(blocks.unionByName(every), "uint8", _met_again)
-    return merged.reshape(-1, 2, BLOCK)[:, 1].ravel()
-
-
-def maybe_repeated(spark: SparkSession, filled: np.ndarray, hash_col: Column) -> Column:
-    """Second pass: whether the filter holds a hash."""
-    shared = spark.sparkContext.broadcast(filled)
-
-    @pandas_udf("boolean")
-    def held(hashes: pd.Series) -> pd.Series:
-        places = _places(hashes.to_numpy(), 8 * len(shared.value))
-        return pd.Series(((shared.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).all(axis=0))
-
-    return held(hash_col)
-
-
 def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the id of the row that stays for its text.
 
@@ -105,8 +33,8 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.sha2(text, 256).alias("text_sha256"),
         ).withColumn("hash", F.xxhash64("text_sha256"))
     )
-    filled = repeated_filter(marks, marks.count())
-    marks = marks.withColumn("repeated", maybe_repeated(docs.sparkSession, filled, F.col("hash")))
+    _, filled = bloom.build(marks, marks.count())
+    marks = marks.withColumn("repeated", bloom.held_by(docs.sparkSession, filled, F.col("hash")))
     shuffled = marks.filter("repeated")
     best = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id")))
     groups = (
@@ -136,8 +64,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = packed(docs, id_col, text_col).withColumn("sha", F.sha2(without_space(F.col("text")), 256))
     rows = rows.withColumn("hash", F.xxhash64("sha"))
     hashes = stored(rows.select("hash"))
-    filled = repeated_filter(hashes, hashes.count())
-    rows = rows.withColumn("repeated", maybe_repeated(docs.sparkSession, filled, F.col("hash")))
+    _, filled = bloom.build(hashes, hashes.count())
+    rows = rows.withColumn("repeated", bloom.held_by(docs.sparkSession, filled, F.col("hash")))
     order = F.struct(-F.length("text"), F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64("text"))
     chosen = rows.filter("repeated").groupBy("sha").agg(F.min_by("row", order).alias("row"))
     return unpacked(rows.filter("not repeated").select("row").unionByName(chosen.select("row")), docs)
