@@ -97,12 +97,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def stays(chunk: Column, k: Column) -> Column:
         return ~F.exists(F.col("gone"), lambda g: (g["k"] == k) & (g["part"] == chunk["part"]))
 
-    cut = keyed.join(gone, "key", "left").withColumn(
-        "left", F.when(F.col("gone").isNotNull(), F.filter(chunks(F.col("text")), stays))
+    whole = F.coalesce(F.col("row").getField(text_col), F.lit(""))
+    cut = keyed.select("key", "row").join(gone, "key", "left").withColumn(
+        "left", F.when(F.col("gone").isNotNull(), F.filter(chunks(whole), stays))
     )
     lines = F.aggregate("left", F.lit(0), lambda n, chunk: n + chunk["lines"])
     text = F.when(F.col("left").isNull(), F.col("row").getField(text_col)).otherwise(F.array_join("left.part", "\n"))
-    removed = F.when(F.col("left").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - lines)
+    removed = F.when(F.col("left").isNull(), 0).otherwise(F.size(F.split(whole, "\n")) - lines)
     return cut.select(
         removed.alias("removed_lines"),
         *[text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns],
@@ -111,4 +112,5 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages of lines that an earlier document holds."""
-    return remove_repeated_lines(read_documents(spark, folder)).select("doc_id", "removed_lines", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return remove_repeated_lines(docs).select("doc_id", "removed_lines", "text")
