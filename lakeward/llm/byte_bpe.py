@@ -25,9 +25,9 @@ SPLIT = regex.compile(
 #: White space that touches a blank, or a blank at the end.
 BLANKS = r" (?:[\s\v\x{85}\pZ]|$)|[\s\v\x{85}\pZ] "
 #: Characters of text whose words are merged together.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 4_000_000
 #: Parts of texts that a Python worker remembers between groups.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class MergeReplay:
