@@ -33,9 +33,9 @@ def share_of_total(aggregated: DataFrame, measure: str, name: str, scale: int =
                    precision: int = 9) -> DataFrame:
     """Each row's percentage of the column total, rounded once.
 
-    The total is a scalar subquery over the same rows.
+    The total is a window over the aggregated rows, which are few, so that their source is read once.
     """
-    with_total = aggregated.withColumn("__total", aggregated.agg(F.sum(measure)).scalar())
+    with_total = aggregated.withColumn("__total", F.sum(measure).over(Window.partitionBy(F.lit(1))))
     return with_total.withColumn(name, ratio(F.col(measure), F.col("__total"), scale, multiplier=100)
                          .cast(f"decimal({precision},{scale})")).drop("__total")
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.ordinal import with_ordinal
+from lakeward.operators.ordinal import running_max, running_totals, with_neighbor, with_ordinal
 from lakeward.operators.versions import first_versions, new_versions, version_key
 from lakeward.session import ensure_checkpoint_dir
 from lakeward.schemas import BRONZE_COLUMNS, BUSINESS_COLUMNS, TEXT_COLUMNS
@@ -50,11 +50,6 @@ def build_bronze(typed: DataFrame, load_time: dt.datetime) -> DataFrame:
     return number_versions(stored_versions(typed), load_time)
 
 
-def bronze_rows(bronze: DataFrame) -> DataFrame:
-    """The 23 bronze columns, without provenance."""
-    return bronze.select(*BRONZE_COLUMNS)
-
-
 def new_versions_for_file(typed: DataFrame, file_name: str) -> DataFrame:
     """Typed versions of one file that no earlier-loaded file holds.
 
@@ -69,17 +64,6 @@ def new_versions_for_file(typed: DataFrame, file_name: str) -> DataFrame:
     return new_versions(target, earlier, BUSINESS_COLUMNS, TEXT_COLUMNS, ARRIVAL).select(*BUSINESS_COLUMNS)
 
 
-def files_before_first_failure(staged_typed: DataFrame) -> DataFrame:
-    """Records of files loaded before the first file holding an untypable record.
-
-    ``staged_typed`` carries the typing result (``__failed_columns``).
-    """
-    stop = first_failure(staged_typed)
-    if stop is None:
-        return staged_typed
-    return staged_typed.where(loaded_before(stop["received_at"], stop["file_name"]))
-
-
 def first_failure(staged_typed: DataFrame):
     """(received_at, file_name, record_no) of the first untypable record in load order, or None."""
     row = (staged_typed.where(F.size("__failed_columns") > 0)
@@ -93,17 +77,17 @@ def loaded_before(received_at: dt.datetime, file_name: str):
     return (F.col("received_at") < at) | ((F.col("received_at") == at) & (F.col("file_name") < F.lit(file_name)))
 
 
-def compare_latest_versions(typed: DataFrame, max_rounds: int = 20) -> DataFrame:
+def compare_latest_versions(typed: DataFrame) -> DataFrame:
     """Versions stored when records are compared with their line's latest stored version.
 
     A file's record is new when its line has no stored version yet or differs from
     the latest one stored before the file; equal records of one file give one row.
-    The latest version after a file is the last of its new versions in bronze order,
-    or the previous latest when the file brings nothing new. Because a file with
-    two versions of a line can keep the previous latest in play, the state per
-    (line, file) is solved by repeated passes until it no longer changes. The
-    previous file of a line is found by position in the global (line, arrival)
-    order, so no pass puts a line's files in one task.
+    The latest version after a file is its last version in bronze order (state 1),
+    or the one before that if the last was the latest already (state 2).
+    Against the file before it, a file of a line either sets state 1 whatever the
+    state was, keeps the state, or swaps it. The state is so the parity of the
+    swaps since the last file that set it, which two prefix scans over all
+    (line, arrival) positions give, however many files a line has.
     """
     ensure_checkpoint_dir(typed.sparkSession)
     per_file = first_versions(typed, ["file_name", *BUSINESS_COLUMNS], TEXT_COLUMNS, ["received_at", "record_no"])
@@ -116,33 +100,18 @@ def compare_latest_versions(typed: DataFrame, max_rounds: int = 20) -> DataFrame
     grouped = (grouped
                .withColumn("__m1", F.element_at("__vs", -1)["__vk"])
                .withColumn("__m2", F.when(F.size("__vs") > 1, F.element_at("__vs", -2)["__vk"]))
-               .withColumn("__state", F.lit(1)))
+               .drop("__vs"))
+    steps = with_neighbor(grouped, ["row_id"], ["received_at", "file_name"], ["__m1", "__m2"], "__p")
+    swaps = F.col("__m2").isNotNull() & F.coalesce(F.col("__m1") == F.col("__p__m1"), F.lit(False))
+    keeps = F.col("__m2").isNotNull() & F.coalesce(F.col("__m1") == F.col("__p__m2"), F.lit(False))
     order = ["row_id", "received_at", "file_name"]
-    positions = with_ordinal(grouped, order, "__pos")
-    links = positions.select((F.col("__pos") + 1).alias("__pos"), F.col("row_id").alias("__prev_row"),
-                             F.col("__m1").alias("__p_m1"), F.col("__m2").alias("__p_m2"))
-    steps = positions.join(links, "__pos", "left").withColumn(
-        "__same_line", F.col("__prev_row").eqNullSafe(F.col("row_id"))).checkpoint(eager=True)
-    # The state of each (line, file) is the previous file's state carried by position.
-    state = steps.select("__pos", F.lit(1).alias("__state"))
-    for _ in range(max_rounds):
-        prev_state = state.select((F.col("__pos") + 1).alias("__pos"), F.col("__state").alias("__prev_state"))
-        cur = steps.join(prev_state, "__pos", "left")
-        prev_latest = F.when(F.col("__prev_state") == 2, F.col("__p_m2")).otherwise(F.col("__p_m1"))
-        nxt = F.when(F.col("__same_line") & F.col("__m2").isNotNull() & (F.col("__m1") == prev_latest), 2).otherwise(1)
-        updated = cur.select("__pos", nxt.alias("__state")).join(
-            state.withColumnRenamed("__state", "__old"), "__pos").checkpoint(eager=True)
-        changed = updated.where(F.col("__state") != F.col("__old")).limit(1).count()
-        state = updated.select("__pos", "__state")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("latest-version state did not settle")
-    prev_state = state.select((F.col("__pos") + 1).alias("__pos"), F.col("__state").alias("__prev_state"))
-    resolved = steps.join(prev_state, "__pos", "left")
-    prev_latest = F.when(F.col("__prev_state") == 2, F.col("__p_m2")).otherwise(F.col("__p_m1"))
-    prev_latest = resolved.select("row_id", "file_name", F.when(F.col("__same_line"), prev_latest).alias("__prev"))
-    candidates = per_file.join(prev_latest, ["row_id", "file_name"])
+    moves = steps.withColumn("__swap", swaps.cast("long")).withColumn("__sets", ~swaps & ~keeps)
+    moves = running_totals(moves, order, ["__swap"])
+    moves = running_max(moves.withColumn("__at", F.when(F.col("__sets"), F.col("__swap_running"))), order, "__at", "__base")
+    latest = F.when((F.col("__swap_running") - F.col("__base")) % 2 == 1, F.col("__m2")).otherwise(F.col("__m1"))
+    previous = with_neighbor(moves.select(*order, latest.alias("latest")), ["row_id"], order[1:], ["latest"], "__")
+    candidates = per_file.join(previous.select("row_id", "file_name", F.col("__latest").alias("__prev")),
+                               ["row_id", "file_name"])
     new = candidates.where(F.col("__prev").isNull() | (F.col("__vk") != F.col("__prev")))
     return new.select(*LOAD_ORDER, "record_no", *BUSINESS_COLUMNS)
 

@@ -85,7 +85,10 @@ def _comparable(c: str, prefix: str = "") -> Column:
 
 
 def measure_corrections(bronze: DataFrame) -> DataFrame:
-    """Each non-first version with the columns changed since the previous one and measure deltas."""
+    """Each non-first version with the columns changed since the previous one and measure deltas.
+
+    A change of quantity that an int can't hold is null.
+    """
     versions = bronze.select("bronze_id", *BUSINESS_COLUMNS).withColumn("__v", F.struct("bronze_id", *BUSINESS_COLUMNS))
     prev = with_neighbor(versions, ["row_id"], ["bronze_id"], ["__v"], "__prev")
     prev = prev.withColumnRenamed("__prev__v", "__p").where(F.col("__p").isNotNull())
@@ -94,7 +97,7 @@ def measure_corrections(bronze: DataFrame) -> DataFrame:
     return prev.select(
         "row_id", "bronze_id", F.col("__p.bronze_id").alias("previous_bronze_id"), changed.alias("changed_columns"),
         (F.col("sales") - F.col("__p.sales")).cast("decimal(19,4)").alias("sales_change"),
-        (F.col("quantity") - F.col("__p.quantity")).cast("int").alias("quantity_change"),
+        (F.col("quantity").cast("long") - F.col("__p.quantity")).try_cast("int").alias("quantity_change"),
         (F.col("profit") - F.col("__p.profit")).cast("decimal(19,4)").alias("profit_change"))
 
 

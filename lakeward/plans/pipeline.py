@@ -21,19 +21,19 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.operators.ordinal import with_ordinal
 from lakeward.operators.versions import first_versions, new_versions
 from lakeward.plans import bronze as bronze_plan
 from lakeward.plans import history
 from lakeward.plans import silver as silver_plan
-from lakeward.plans.gold import build_gold
+from lakeward.plans.gold import build_gold, dim_date, fact_sales
 from lakeward.plans.staging import TYPED_FLAG, type_records
 from lakeward.schemas import (
     BRONZE_LINEAGE_COLUMNS, BUSINESS_COLUMNS, DIM_CUSTOMER_ATTRS, DIM_LOCATION_ATTRS, DIM_PRODUCT_ATTRS,
@@ -300,13 +300,6 @@ def _per_file_log(files: DataFrame, counts: DataFrame | None, layer: str, second
                       F.lit(float(seconds)).alias("seconds"), F.lit(error).cast("string").alias("error"))
 
 
-@dataclass
-class LoadResult:
-    files: list[str]
-    appended: int
-    silver_rows: int
-
-
 class WarehouseLoader:
     """Loads staged records into bronze, refreshes silver and publishes gold, logging each layer.
 
@@ -427,11 +420,11 @@ class WarehouseLoader:
             raise LoadError("silver constraints violated: " + ", ".join(
                 f"{r['constraint_name']}={r['violations']}" for r in bad))
 
-    def refresh_silver(self, load_time: dt.datetime | None = None) -> DataFrame:
+    def refresh_silver(self, load_time: dt.datetime | None = None, log: DataFrame | None = None) -> DataFrame:
         """Replace silver with the refined latest versions; the old silver stays on failure.
 
-        The rejected latest versions, with their failed rules, are stored beside it
-        and committed together with it.
+        The rejected latest versions, with their failed rules, and the load-log rows
+        ``log`` are stored beside it and committed together with it.
         """
         bronze = self.bronze()
         if bronze is None:
@@ -441,36 +434,37 @@ class WarehouseLoader:
         silver_written = self.store.write("silver", candidate, "replace")
         stored = self.spark.read.parquet(silver_written.path)
         self._check(stored)
-        rejects_written = self.store.write("silver_rejects", silver_plan.rejects(latest, self.ignore_case), "replace")
-        self.store.commit(silver_written, rejects_written)
+        written = [self.store.write("silver_rejects", silver_plan.rejects(latest, self.ignore_case), "replace")]
+        if log is not None:
+            written.append(self.store.write("load_log", log_rows(log)))
+        self.store.commit(silver_written, *written)
         return stored
 
     def publish_gold(self) -> dict[str, DataFrame]:
-        """Store the dimensions and the fact for the current silver.
+        """Store the dimensions and the fact for the current silver, all made visible by one commit.
 
-        With ``stable_keys`` a stored dimension keeps its members and keys; members
-        new in this load get keys after the largest one, ordered by their attributes.
+        With ``stable_keys`` members keep their keys for good: they are numbered in
+        the order in which the files first brought them, however the files were
+        grouped into loads.
         """
         silver = self.silver()
         gold = build_gold(silver)
         dims = {"dim_customer": (gold.customer, DIM_CUSTOMER_ATTRS, "customer_key"),
                 "dim_product": (gold.product, DIM_PRODUCT_ATTRS, "product_key"),
                 "dim_location": (gold.location, DIM_LOCATION_ATTRS, "location_key")}
-        stored: dict[str, DataFrame] = {}
+        written, stored = [], {}
+
+        def write(name: str, df: DataFrame) -> None:
+            written.append(self.store.write(name, df, "replace"))
+            stored[name] = self.spark.read.parquet(written[-1].path)
+
         for name, (fresh, attrs, key) in dims.items():
-            previous = self.store.read(name) if self.stable_keys else None
-            if previous is not None:
-                offset = previous.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-                members = silver.select(*attrs).distinct()
-                new = members.join(previous.select(*attrs), [members[a].eqNullSafe(previous[a]) for a in attrs],
-                                   "left_anti")
-                numbered = with_ordinal(new, attrs, "__k").select((F.col("__k") + offset).alias(key), *attrs)
-                fresh = previous.select(key, *attrs).unionByName(numbered)
-            stored[name] = self.store.replace(name, fresh)
-        from lakeward.plans.gold import dim_date, fact_sales
-        stored["dim_date"] = self.store.replace("dim_date", dim_date(silver))
-        stored["fact_sales"] = self.store.replace(
-            "fact_sales", fact_sales(silver, stored["dim_customer"], stored["dim_product"], stored["dim_location"]))
+            if self.stable_keys:
+                fresh = history.stable_dimension(self.bronze(), attrs, key, self.store.read(name))
+            write(name, fresh)
+        write("dim_date", dim_date(silver))
+        write("fact_sales", fact_sales(silver, stored["dim_customer"], stored["dim_product"], stored["dim_location"]))
+        self.store.commit(*written)
         return stored
 
     # -- whole cycle ------------------------------------------------------------------
@@ -480,49 +474,62 @@ class WarehouseLoader:
         """Load all pending files: bronze, then silver; log every file and layer.
 
         A failing layer is logged as failed and raised after logging; data of the
-        earlier layers stays committed, so a rerun resumes with the next file. The
-        pending records replace the staging table first; with ``publish`` gold is
-        rebuilt for the new silver.
+        earlier layers stays committed. A rerun loads the files that bronze doesn't
+        hold yet, and finishes those whose silver step failed. The pending records
+        replace the staging table first; with ``publish`` gold is rebuilt for the
+        new silver.
         """
         load_time = load_time or _now()
-        pending = self.store.replace("staging", self.pending(staged))
         if files is None:
-            files = pending.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-        else:
-            files = files.join(self.store.loaded_files(), "file_name", "left_anti")
+            files = staged.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+        pending = self.store.replace("staging", self.pending(staged))
+        new_files = self.store.scratch("new_files", files.join(self.store.loaded_files(), "file_name", "left_anti"))
+        finished = self.store.load_log().where("layer = 'silver' and status = 'ok'").select("file_name").distinct()
+        finished = self.store.scratch("finished_files", finished)
+        open_files = self.store.scratch("open_files", files.join(finished, "file_name", "left_anti"))
         before = self.silver()
         rows_before = before.count() if before is not None else 0
         sums = before.agg(F.sum("sales"), F.sum("profit")).first() if before is not None else (None, None)
-        history_before = self.bronze()
-        self.load_bronze(pending, load_time, files)
+        with self._logging_failure(new_files, "bronze"):
+            self.load_bronze(pending, load_time, new_files)
+        with self._logging_failure(open_files, "silver") as start:
+            growth = self._growth(open_files, finished, rows_before, sums[0], sums[1])
+            growth = self.store.scratch("growth", growth.select("file_name", F.col("silver_rows").alias("rows")))
+            self.refresh_silver(load_time, _per_file_log(open_files, growth, "silver", time.monotonic() - start))
+        if publish:
+            with self._logging_failure(open_files, "gold"):
+                self.publish_gold()
+        return self.store.load_log()
+
+    @contextmanager
+    def _logging_failure(self, files: DataFrame, layer: str) -> Iterator[float]:
+        """Log every file as failed in ``layer`` if the block raises; gives the time it started.
+
+        A load that stops at an untypable record has logged that itself.
+        """
         start = time.monotonic()
         try:
-            self.refresh_silver(load_time)
+            yield start
         except Exception as exc:
-            self.store.log(_per_file_log(files, None, "silver", time.monotonic() - start, "failed", str(exc)[:2000]))
+            if not (layer == "bronze" and isinstance(exc, LoadError)):
+                seconds = time.monotonic() - start
+                self.store.log(_per_file_log(files, None, layer, seconds, "failed", str(exc)[:2000]))
             raise
-        seconds = time.monotonic() - start
-        growth = self._growth(files, history_before, rows_before, sums[0], sums[1])
-        self.store.log(_per_file_log(files, growth.select("file_name", F.col("silver_rows").alias("rows")),
-                                     "silver", seconds))
-        if publish:
-            self.publish_gold()
-        return self.store.load_log()
 
-    def _growth(self, files: DataFrame, history_before: DataFrame | None, rows_before: int,
+    def _growth(self, files: DataFrame, finished: DataFrame, rows_before: int,
                 sales_before, profit_before) -> DataFrame:
-        """Silver size after each file of this run, replaying only the lines it touched."""
-        bronze = self.bronze()
-        batch = bronze if history_before is None else bronze.join(
-            history_before.select("bronze_id"), "bronze_id", "left_anti")
-        versions = batch
-        if history_before is not None:
-            prior = silver_plan.latest_versions(history_before).join(
-                batch.select("row_id").distinct(), "row_id", "left_semi")
-            prior = prior.join(history_before.select("bronze_id", *BRONZE_LINEAGE_COLUMNS), "bronze_id")
-            baseline = prior.withColumn("source_file", F.lit("")).withColumn(
-                "source_received_at", F.lit(dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp"))
-            versions = baseline.select(*batch.columns).unionByName(batch)
+        """Silver size after each of ``files``, replaying only the lines they touched.
+
+        ``finished`` names the files whose versions the current silver already reflects.
+        """
+        columns = ["bronze_id", *BUSINESS_COLUMNS, *BRONZE_LINEAGE_COLUMNS]
+        bronze = self.bronze().select(*columns)
+        done = finished.select(F.col("file_name").alias("source_file"))
+        batch = bronze.join(done, "source_file", "left_anti").select(*columns)
+        held = bronze.join(done, "source_file", "left_semi").join(
+            batch.select("row_id").distinct(), "row_id", "left_semi")
+        start = F.lit(dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
+        baseline = silver_plan.latest_versions(held).withColumns({"source_file": F.lit(""), "source_received_at": start})
+        versions = baseline.select(*columns).unionByName(batch)
         deltas = history.file_deltas(versions).where(F.col("file_name") != "")
         return history.accumulate(files, deltas, rows_before, sales_before, profit_before)
-

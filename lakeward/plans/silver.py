@@ -8,6 +8,7 @@ trimmed and enriched with margin, calendar parts, shipping delay and a loss flag
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,16 @@ from lakeward.schemas import BUSINESS_COLUMNS, DOMAINS, SILVER_COLUMNS, TEXT_COL
 # Columns that must be present for a line to enter silver, in column order.
 REQUIRED_COLUMNS = ["order_id", "order_date", "ship_date", "customer_id", "customer_name", "country",
                     "city", "state", "region", "product_id", "sub_category", "product_name", "profit"]
-# The largest magnitude a 4-place margin may reach in decimal(9,4).
-MARGIN_LIMIT = 100000
+# Margins from here on round to 100000, which decimal(9,4) can't hold.
+MARGIN_LIMIT = Decimal("99999.99995")
+# The longest shipping delay in days that a smallint holds; a line with a longer one fails its ship date rule.
+DELAY_LIMIT = 32767
 
 
 def silver_rules(ignore_case: bool = False) -> list[Rule]:
     """The silver rules in reporting order; nulls fail."""
     rules = [not_null(c) for c in REQUIRED_COLUMNS]
-    rules.append(Rule("ship_after_order", F.col("ship_date") >= F.col("order_date"),
+    rules.append(Rule("ship_after_order", F.datediff("ship_date", "order_date").between(0, DELAY_LIMIT),
                       ("ship_date", "order_date")))
     for column, name in (("ship_mode", "ship_mode_domain"), ("segment", "segment_domain"),
                          ("category", "category_domain")):

@@ -125,3 +125,19 @@ def test_batch_load_summary_splits_every_record(spark):
     assert (f2["records"], f2["quarantined"], f2["already_stored"], f2["appended"], f2["in_file_repeats"]) == (5, 1, 1, 2, 1)
     assert (f2["new_row_ids"], f2["changed_row_ids"]) == (1, 1)
     assert (got["f1"]["appended"], got["f1"]["new_row_ids"]) == (2, 2)
+
+
+def test_latest_comparison_settles_over_many_files_with_two_versions_each(spark):
+    import random
+    random.seed(5)
+    files = []
+    for i in range(60):
+        sales = ["100", "120"] if i < 30 else random.sample(["100", "110", "120"], random.choice([1, 2, 2]))
+        files.append((f"f{i:02d}", f"2023-{1 + i // 28:02d}-{1 + i % 28:02d}T03:00:00", [record(sales=s) for s in sales]))
+    latest, want = None, []
+    for name, _, records in files:
+        new = sorted({int(r["sales"]) for r in records} - {latest})
+        want += [(name, s) for s in new]
+        latest = new[-1] if new else latest
+    got = bronze_plan.compare_latest_versions(typed_rows(staged(spark, files)))
+    assert sorted((r["file_name"], int(r["sales"])) for r in got.collect()) == want

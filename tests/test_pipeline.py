@@ -113,3 +113,50 @@ def test_merge_rewrites_only_the_parts_it_touches(spark, scratch):
     assert got == {1: Decimal("120.0000"), 200000: Decimal("100.0000")}
     log = store.read("merge_log").orderBy("merged_at").collect()
     assert [(r["inserted"], r["updated"], r["deleted"]) for r in log] == [(3, 0, 0), (0, 1, 1)]
+
+
+def _weekly(spark, n, start=1):
+    """Invented weekly files: each corrects line 1 and brings one new line."""
+    from tests.conftest import record, staged
+    return staged(spark, [(f"f{i}", f"2023-01-{i:02d}T03:00:00",
+                           [record(sales=str(100 + i)), record(row_id=str(10 + i), customer_id=f"C-{9 - i}")])
+                          for i in range(start, start + n)])
+
+
+def test_second_run_loads_new_files_and_logs_each_layer_once(spark, scratch):
+    store = WarehouseStore(spark, scratch + "/wh")
+    loader = WarehouseLoader(store, stable_keys=True)
+    loader.run(_weekly(spark, 1))
+    first_keys = {r["customer_id"]: r["customer_key"] for r in store.read("dim_customer").collect()}
+    log = loader.run(_weekly(spark, 3))
+    ok = [(r["file_name"], r["layer"], r["rows"]) for r in log.where("status = 'ok'").collect()]
+    assert sorted(x for x in ok if x[1] == "silver") == [("f1", "silver", 2), ("f2", "silver", 3), ("f3", "silver", 4)]
+    assert len({x[:2] for x in ok}) == len(ok)
+    assert store.read("silver").count() == 4
+    keys = {r["customer_id"]: r["customer_key"] for r in store.read("dim_customer").collect()}
+    assert first_keys.items() <= keys.items()
+    whole = WarehouseStore(spark, scratch + "/whole")
+    WarehouseLoader(whole, stable_keys=True).run(_weekly(spark, 3))
+    assert keys == {r["customer_id"]: r["customer_key"] for r in whole.read("dim_customer").collect()}
+    gold = {r["batch"] for t in ("dim_customer", "dim_product", "dim_location", "dim_date", "fact_sales")
+            for r in store.commits(t)[-1:]}
+    assert len(gold) == 1  # readers see all five tables change at once
+
+
+def test_run_after_a_failed_silver_step_finishes_its_files(spark, scratch, monkeypatch):
+    import pytest
+    store = WarehouseStore(spark, scratch + "/wh")
+    loader = WarehouseLoader(store)
+    loader.run(_weekly(spark, 1), publish=False)
+
+    def fails(_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(loader, "_check", fails)
+        with pytest.raises(RuntimeError):
+            loader.run(_weekly(spark, 2), publish=False)
+    assert store.read("silver").count() == 2
+    log = loader.run(_weekly(spark, 3), publish=False)
+    silver = {(r["file_name"], r["status"]): r["rows"] for r in log.where("layer = 'silver'").collect()}
+    assert silver == {("f1", "ok"): 2, ("f2", "failed"): 0, ("f2", "ok"): 3, ("f3", "ok"): 4}

@@ -169,3 +169,19 @@ def test_reports_are_sorted(spark):
     assert loss == sorted(loss) and all(v < 0 for v in loss)
     quart = [r["lifetime_sales"] for r in reports.customer_value_quartiles(g).collect()]
     assert quart == sorted(quart, reverse=True)
+
+
+def test_values_that_silver_cannot_store_reject_only_their_own_line(spark):
+    from lakeward.plans import bronze as bronze_plan
+    from lakeward.plans import silver as silver_plan
+    from lakeward.plans.staging import typed_rows
+    from tests.conftest import record, staged
+    import datetime as dt
+    rows = [record(), record(row_id="2", ship_date="1/4/2123"),
+            record(row_id="3", sales="100", profit="9999999.9970"), record(row_id="4", sales="100", profit="9999999.9940")]
+    bronze = bronze_plan.build_bronze(typed_rows(staged(spark, [("f1", "2023-01-09T03:00:00", rows)])), dt.datetime(2024, 1, 1))
+    latest = silver_plan.latest_versions(bronze)
+    assert sorted(r["row_id"] for r in silver_plan.refine(latest).collect()) == [1, 4]
+    failed = {r["row_id"]: r["failed_rules"] for r in silver_plan.rejects(latest).collect()}
+    assert {k: (v if isinstance(v, list) else v.split(",")) for k, v in failed.items()} == {
+        2: ["ship_after_order"], 3: ["margin_fits"]}
