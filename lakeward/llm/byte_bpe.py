@@ -50,6 +50,9 @@ class MergeReplay:
             if token[:i] in ranks and token[i:] in ranks
         )
         self.pairs, self.merged = np.array([*pairs, (1 << 62, -1)], np.int64).T.copy()
+        # Tokens that may join a neighbour at a lower rank than their own.
+        above = (self.pairs[:-1] >> 32, self.pairs[:-1] & 0xFFFFFFFF)
+        self.early = set(np.concatenate([part[part > self.merged[:-1]] for part in above]).tolist())
         tokens = {rank: token for token, rank in ranks.items()}
         tokens = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
@@ -82,17 +85,20 @@ class MergeReplay:
         waiting = list(index)
         while waiting:
             rank = heapq.heappop(waiting)
-            places = np.array(index.pop(rank))
+            places = np.unique(np.array(index.pop(rank)))
             places = places[pair[places] == rank]  # an earlier merge may have taken one of the two
             if not len(places):
                 continue
-            places.sort()
-            # A word's first place goes first, as its merge can make a lower pair or take a part of the next place.
-            first = np.diff(word[places], prepend=-1) > 0
-            if not first.all():
-                index[rank] = places[~first].tolist()
-                heapq.heappush(waiting, rank)
-                places = places[first]
+            if rank in self.early:  # a word's next place waits, as a lower pair may come first
+                first = np.diff(word[places], prepend=-1) > 0
+                if not first.all():
+                    index[rank] = places[~first].tolist()
+                    heapq.heappush(waiting, rank)
+                    places = places[first]
+            else:  # of places that overlap in a run, every second one merges
+                number = np.arange(len(places))
+                starts = np.append(True, after[places[:-1]] != places[1:])
+                places = places[(number - np.maximum.accumulate(np.where(starts, number, 0))) % 2 == 0]
             right = after[places]
             beyond = after[right]
             ids[places], ids[right], pair[right] = rank, -2, -1
