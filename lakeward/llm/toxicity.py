@@ -111,7 +111,8 @@ class Examples:
         """Learn how often texts with a given vote are toxic, leaving each example out of its own vote."""
         near = [self.nearest(words, i) for i, words in enumerate(texts)]
         lone = np.array([not len(n) for n, _ in near], bool)
-        self.without = (self.labels[lone].sum() + 0.5) / (lone.sum() + 1 + (len(texts) == 0))
+        # Without evidence no text counts as toxic, however few examples there are.
+        self.without = min(0.49, (self.labels[lone].sum() + 0.5) / (lone.sum() + 1))
         votes = np.array([self.vote(*n) for n in near if len(n[0])])
         order = np.argsort(votes, kind="stable")
         steps: list[list[float]] = []  # vote, toxic, count: pooled until the rates rise
@@ -183,7 +184,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     The score is a probability; evidence holds the ids of the nearest examples.
     A text without any telling word, an empty or a null one too, gets the rate
-    of such examples and no evidence. Without labels every score is 0.5 or less.
+    of such examples, but less than 0.5, and no evidence.
     """
     docs = id_and_text(docs, id_col, text_col)
     examples = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, ~held_out(F.col("doc_id"))))
