@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ HINTS = {"email": "@", "ip": ".", "phone": "+"}
 #: What may be an identifier: a run without blanks that holds at least four digits.
 CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+(?:[0-9][^\x20\x09-\x0D0-9]*+){4,}+"
 SPANS = "array<struct<start:int,end:int,found:string,kind:string>>"
+#: Entries of the short arrays that long ones are cut into, and characters of the pieces of a text.
+BLOCK, PIECE = 128, 1024
+#: Characters before and after an identifier in which its neighbouring words are looked for.
+NEAR = 40
 #: Rounds of scoring, identifiers that a pattern must have met, and the score that makes a new one.
 ROUNDS, SUPPORT, SURE = 3, 5, 0.9
 
@@ -45,34 +51,69 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into short arrays."""
+    return F.transform(F.sequence(F.lit(0), F.size(items), F.lit(BLOCK)), lambda at: F.slice(items, at + 1, BLOCK))
+
+
+def _total(items: Column) -> Column:
+    return F.aggregate(items, F.lit(0), lambda total, item: total + item["step"])
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their places in code points: an array of (start, end, found)."""
+    """All matches of a pattern with their places in code points: an array of (start, end, found).
+
+    A match ends where the lengths of all text before it and its own add up to.
+    They are added up by blocks, as a text may hold very many matches.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern), F.length)
+    steps = F.zip_with(
+        found, between, lambda f, gap: F.struct(f.alias("found"), (gap + F.coalesce(F.length(f), F.lit(0))).alias("step"))
+    )
+
+    def summed(steps: Column) -> Column:
+        return F.transform(_blocks(steps), lambda block: F.struct(block.alias("steps"), _total(block).alias("step")))
 
-    def placed(both: Column) -> Column:
-        def place(found: Column, i: Column) -> Column:
-            before = F.slice(both["between"], 1, i + 1)
-            inner = F.slice(F.transform(both["found"], F.length), 1, i)
-            start = F.aggregate(F.concat(before, inner), F.lit(0), lambda total, n: total + n)
-            return F.struct(start.alias("start"), (start + F.length(found)).alias("end"), found.alias("found"))
+    def started(blocks: Column) -> Column:
+        return F.transform(
+            blocks, lambda block, i: F.struct(block["steps"].alias("steps"), _total(F.slice(blocks, 1, i)).alias("at"))
+        )
 
-        return F.transform(both["found"], place)
+    def placed(block: Column) -> Column:
+        def place(step: Column, i: Column) -> Column:
+            end = block["at"] + _total(F.slice(block["steps"], 1, i + 1))
+            return F.struct((end - F.length(step["found"])).alias("start"), end.alias("end"), step["found"].alias("found"))
 
-    return F.transform(F.array(F.struct(found.alias("found"), between.alias("between"))), placed)[0]
+        return F.transform(block["steps"], place)
+
+    spans = F.flatten(F.transform(_once(_once(steps, summed), started), placed))
+    return F.filter(spans, lambda span: span["found"].isNotNull())  # the last step is the text after all matches
 
 
 def _span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _with_contexts(text: Column, spans: Column, seed: bool) -> Column:
-    """Each span's hashed identifier, and the hashed patterns that it stands in: the word before and the word after."""
+def _with_contexts(pieces: Column, spans: Column, seed: bool) -> Column:
+    """Each span's hashed identifier, and the hashed patterns that it stands in: the word before and the word after.
+
+    ``pieces`` is the text cut every ``PIECE`` characters, so that a place in a long text is found at once.
+    """
+
+    def part(start: Column, length: Column) -> Column:
+        piece = F.floor(start / PIECE).cast("int")
+        return F.substr(F.concat_ws("", F.get(pieces, piece), F.get(pieces, piece + 1)), start - piece * PIECE + 1, length)
 
     def context(span: Column) -> Column:
-        first = F.greatest(span["start"] - 40, F.lit(0))
-        before = F.regexp_extract(F.substr(text, first + 1, span["start"] - first), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
-        after = F.regexp_extract(F.substr(text, span["end"] + 1, F.lit(40)), r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+)", 1)
+        first = F.greatest(span["start"] - NEAR, F.lit(0))
+        before = F.regexp_extract(part(first, span["start"] - first), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
+        after = F.regexp_extract(part(span["end"], F.lit(NEAR)), r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+)", 1)
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), F.lit(seed).alias("seed"),
             F.xxhash64(F.lower(span["found"])).alias("found"),
@@ -97,14 +138,25 @@ def find_by_rules(docs: DataFrame) -> DataFrame:
     for kind in RULES:
         found = found.withColumn(kind, rule_spans(text, kind))
     found = found.withColumn("base", F.concat(*RULES))
+    found = found.withColumn(
+        "blocks",
+        F.transform(
+            _blocks(F.col("base")),
+            lambda b: F.struct(F.array_min(b["start"]).alias("start"), F.array_max(b["end"]).alias("end"), b.alias("spans")),
+        ),
+    ).withColumn("pieces", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
     others = F.filter(
         matches(text, CANDIDATE),
-        lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])),
+        lambda c: ~F.exists("blocks", lambda b: overlap(b, c) & F.exists(b["spans"], lambda span: overlap(span, c))),
     )
     return found.select(
         "doc_id", "row", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in RULES],
         _span_text(F.col("base")).alias("spans"),
-        F.concat(_with_contexts(text, F.col("base"), True), _with_contexts(text, others, False)).alias("entities"),
+        F.concat(_with_contexts(F.col("pieces"), F.col("base"), True), _with_contexts(F.col("pieces"), others, False)).alias("entities"),
     )
 
 
