@@ -25,7 +25,7 @@ SPLIT = regex.compile(
 #: White space that touches a blank, or a blank at the end.
 BLANKS = r" (?:[\s\v\x{85}\pZ]|$)|[\s\v\x{85}\pZ] "
 #: Characters of text whose words are merged together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 #: Parts of texts that a Python worker remembers between groups.
 REMEMBERED = 300_000
 
@@ -61,7 +61,7 @@ class MergeReplay:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank that each pair merges to, or -1. Negative ids are in no pair."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.pairs, pair)
         at[pair < 0] = 0
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
@@ -71,13 +71,13 @@ class MergeReplay:
         raw = [word.encode("utf-8") for word in words]
         lengths = np.array([0, *map(len, raw)]) + 1  # a mark of -1 stands before, between and after the words
         ends = np.cumsum(lengths)
-        ids = np.full(ends[-1], -1, np.int64)
+        ids = np.full(ends[-1], -1, np.int32)
         inside = np.ones(ends[-1], bool)
         inside[ends - 1] = False
         ids[inside] = self.single[np.frombuffer(b"".join(raw), np.uint8)]
-        word = np.repeat(np.arange(len(lengths)), lengths)
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
-        pair = np.append(self._ranks(ids[:-1], ids[1:]), -1)
+        word = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        after, before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
+        pair = np.append(self._ranks(ids[:-1], ids[1:]), -1).astype(np.int32)
         order = np.argsort(pair, kind="stable")
         order = order[np.searchsorted(pair[order], 0) :]
         ranks, cuts = np.unique(pair[order], return_index=True)

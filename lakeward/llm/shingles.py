@@ -8,7 +8,7 @@ import numpy as np
 
 _ODD = 0x9E3779B97F4A7C15
 #: Text bytes hashed at once.
-_BYTES = 1 << 21
+_BYTES = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
