@@ -1,5 +1,6 @@
 """Stored loads: the load cycle, resuming, reloading and the clustered layout."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -42,6 +43,23 @@ def test_load_cycle_logs_every_file_and_layer_and_ends_at_full_refresh(spark, sc
     assert last == silver.count()
 
 
+def test_csv_file_missing_from_the_manifest_is_delivered_at_load_time(spark, scratch):
+    for table in ("order_extract", "raw_csv_lines", "extract_manifest"):
+        rows = spark.read.parquet(f"{SMALLEST}/{table}.parquet")
+        if table == "raw_csv_lines":
+            unlisted = rows.agg(F.min("file_name")).first()[0]
+        if table == "extract_manifest":
+            rows = rows.where(F.col("file_name") != unlisted)
+        rows.write.parquet(f"{scratch}/feed/{table}.parquet")
+    load_time = dt.datetime(2031, 5, 6, tzinfo=dt.timezone.utc)
+    records, _, files = delivered_records(spark, f"{scratch}/feed", load_time)
+    want, _, all_files = delivered_records(spark, SMALLEST)
+    assert records.count() == want.count() and files.count() == all_files.count()
+    late = F.col("received_at") == F.lit(load_time)
+    assert [r["file_name"] for r in files.where(late).collect()] == [unlisted]
+    assert records.where(late).count() == want.where(F.col("file_name") == unlisted).count() > 0
+
+
 def test_rerun_resumes_after_committed_files_and_reload_adds_nothing(spark, scratch):
     staged = read_extract_records(spark, SMALLEST)
     store = WarehouseStore(spark, scratch + "/wh")
