@@ -1,4 +1,4 @@
-"""Repeated passages of lines, found by content-defined chunks."""
+"""Repeated passages of lines, found by overlapping content-defined chunks."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.frames import packed, read_documents, same_row, stored
 
-#: A line with so many words is a chunk of its own.
-LONG_LINE_WORDS = 50
-#: One in so many line pairs ends a chunk.
-CHUNK_LINES = 2
+#: Passages with so many words are removed when they stand elsewhere already.
+PASSAGE_WORDS = 50
+BLANKS = " \t\n\x0b\x0c\r"
+#: A line break before a line with words. Blank lines thus belong to the line before them.
+BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -20,90 +21,112 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _lines(text: Column) -> Column:
+    """The lines with words, each with the blank lines after it. Only the first may be without words."""
+    return F.split(text, BREAK)
+
+
+def _bare(line: Column) -> Column:
+    return F.rtrim(line, F.lit(BLANKS))
+
+
 def chunks(text: Column) -> Column:
-    """The text cut into chunks of whole lines: an array of (part, lines, long).
+    """The shortest runs of lines with enough words for a passage: an array of (k, n, hash).
 
-    A chunk ends where the hash over the last two lines' hashes hits a fixed
-    remainder, so that the same passage is cut alike wherever it stands.
-    Joining the parts with line breaks gives back the text.
+    One chunk starts at each line ``k`` and one ends at each, where there are
+    enough words. Where a chunk ends depends on its own lines alone, so a
+    passage has the same chunks wherever it stands, and they cover it whole.
     """
 
-    def ends(lines: Column) -> Column:
-        marks = F.transform(
-            lines,
-            lambda line: F.struct(
-                F.xxhash64(line).alias("hash"),
-                (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG_LINE_WORDS - 1).alias("long"),
-            ),
-        )
-
-        def is_end(marks: Column, i: Column) -> Column:
-            own, before, after = F.get(marks, i), F.get(marks, i - 1), F.get(marks, i + 1)
-            rolled = F.xxhash64(before["hash"], own["hash"])
-            return after.isNull() | own["long"] | after["long"] | (F.pmod(rolled, F.lit(CHUNK_LINES)) == 0)
-
-        return _let(marks, lambda m: F.filter(F.sequence(F.lit(0), F.size(m) - 1), lambda i: is_end(m, i)))
-
-    def parts(lines: Column, stops: Column) -> Column:
-        def part(stop: Column, k: Column) -> Column:
-            first = F.coalesce(F.get(stops, k - 1) + 1, F.lit(0))
-            return F.struct(
-                F.array_join(F.slice(lines, first + 1, stop - first + 1), "\n").alias("part"),
-                (stop - first + 1).alias("lines"),
-            )
-
-        return F.transform(stops, part)
-
-    return _let(F.split(text, "\n"), lambda lines: _let(ends(lines), lambda stops: parts(lines, stops)))
-
-
-def _may_go(chunk: Column) -> Column:
-    """Whether a chunk is long enough to be removed: two lines that aren't both empty, or one long line."""
-    part = chunk["part"]
-    words = F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit(""))) + 1
-    return ((chunk["lines"] > 1) & (F.length(F.trim(F.replace(part, F.lit("\n"), F.lit("")))) > 0)) | (
-        words >= LONG_LINE_WORDS
-    )
+    def reach(words: Column) -> Column:
+        """How many of these lines it takes, or null if there are too few words."""
+        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"))
+
+        def step(have: Column, more: Column) -> Column:
+            longer = F.struct((have["n"] + 1).alias("n"), (have["words"] + more).alias("words"))
+            return F.when(have["words"] >= PASSAGE_WORDS, have).otherwise(longer)
+
+        return F.aggregate(words, start, step, lambda have: F.when(have["words"] >= PASSAGE_WORDS, have["n"]))
+
+    def runs(words: Column) -> Column:
+        # Every line has a word, so no chunk has more lines than a passage has words.
+        places = F.sequence(F.lit(0), F.size(words) - 1)
+        ahead = F.transform(places, lambda k: F.struct(k.alias("k"), reach(F.slice(words, k + 1, PASSAGE_WORDS)).alias("n")))
+
+        def back(end: Column) -> Column:
+            first = F.greatest(end - (PASSAGE_WORDS - 1), F.lit(0))
+            n = reach(F.reverse(F.slice(words, first + 1, end - first + 1)))
+            return F.struct((end - n + 1).alias("k"), n.alias("n"))
+
+        both = F.array_distinct(F.concat(ahead, F.transform(places, back)))
+        return F.filter(both, lambda run: run["n"].isNotNull() & (F.get(words, run["k"]) > 0))
+
+    def hashed(lines: Column) -> Column:
+        words = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]++")))
+        hashes = F.transform(lines, lambda line: F.xxhash64(_bare(line)))
+        return _let(hashes, lambda h: F.transform(_let(words, runs), lambda run: F.struct(
+            run["k"].alias("k"), run["n"].alias("n"), F.xxhash64(F.slice(h, run["k"] + 1, run["n"])).alias("hash"))))
+
+    return _let(_lines(text), hashed)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without passages of lines that stand elsewhere already.
 
-    Of equal chunks, the one in the smallest doc_id (null last), and there the
-    first, stays. The columns are those of ``docs``, the text without the
-    removed chunks, after ``removed_lines``, the number of lines taken out. Null texts stay null. Rows equal in id and text count as one
-    document and are changed alike.
+    A passage is a run of whole lines with at least 50 words together. Lines
+    are equal up to blanks at their end, and blank lines go with the line before
+    them. Of equal passages, the one in the smallest doc_id (null last), and
+    there the first, stays. The columns are those of ``docs``, the text without
+    the removed passages, after ``removed_lines``, the number of lines taken
+    out. Null texts stay null. Rows equal in id and text count as one document
+    and are changed alike.
     """
-    keyed = packed(docs, id_col, text_col).withColumn("key", same_row(F.col("doc_id"), F.col("text")))
-    found = keyed.select("doc_id", "key", F.posexplode(chunks(F.col("text"))).alias("k", "chunk"))
-    found = stored(found.filter(_may_go(F.col("chunk"))).select("doc_id", "key", "k", F.xxhash64("chunk.part").alias("hash")))
+    keyed = packed(docs, id_col, text_col).withColumn("key", F.xxhash64(same_row(F.col("doc_id"), F.col("text"))))
+    found = stored(keyed.select("doc_id", "key", F.inline(chunks(F.col("text")))))
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key", "k")
     groups = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
-    groups = stored(groups.select("hash", F.col("first.key").alias("key"), F.col("first.k").alias("k")))
-    # The bytes of each repeated chunk, from the place where it stays.
-    wanted = groups.groupBy("key").agg(F.collect_list(F.struct("k", "hash")).alias("wanted"))
-    texts = keyed.select("key", "text").join(wanted, "key").select("wanted", chunks(F.col("text")).alias("chunks"))
-    texts = texts.select(F.explode(F.transform("wanted", lambda w: F.struct(
-        w["hash"].alias("hash"), F.get(F.col("chunks"), w["k"])["part"].alias("part")))).alias("w")).select("w.*")
-    texts = texts.dropDuplicates(["hash"])
     # Another key than the grouping's: the join then shuffles anew, and Spark can split the places of a frequent chunk.
-    again = groups.select(F.xxhash64("hash").alias("met"), F.col("hash").alias("of"), F.col("key").alias("stays"), F.col("k").alias("at"))
-    found = found.withColumn("h", F.xxhash64("hash"))
-    copies = found.join(again, (found["h"] == again["met"]) & (found["hash"] == again["of"]))
-    copies = copies.filter("key != stays or k != at").select("key", "k", "h").distinct()
-    texts = texts.select(F.xxhash64("hash").alias("h"), "part")
-    gone = copies.join(texts, "h").groupBy("key").agg(F.collect_list(F.struct("k", "part")).alias("gone"))
-
-    def stays(chunk: Column, k: Column) -> Column:
-        return ~F.exists(F.col("gone"), lambda g: (g["k"] == k) & (g["part"] == chunk["part"]))
+    groups = groups.select(
+        F.xxhash64("hash").alias("met"), F.col("hash").alias("of"), F.col("first.key").alias("stays"), F.col("first.k").alias("at")
+    )
+    found = found.select("key", "k", "n", "hash", F.xxhash64("hash").alias("h"))
+    copies = found.join(groups, (found["h"] == groups["met"]) & (found["hash"] == groups["of"]))
+    # A chunk that overlaps the one that stays is a part of it.
+    copies = copies.filter("key != stays or k >= at + n")
+    # Each line of the copies once, with the line that it repeats.
+    copies = copies.groupBy("key", "stays", (F.col("k") - F.col("at")).alias("shift")).agg(
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("k", F.col("k") + F.col("n") - 1)))).alias("ks")
+    )
+    copies = stored(copies.select("key", "stays", "shift", F.explode("ks").alias("k")).select(
+        "key", "k", "stays", (F.col("k") - F.col("shift")).alias("at")))
+    # The bytes of each repeated line, from the place where it stays.
+    wanted = copies.groupBy("stays").agg(F.collect_set("at").alias("wanted"))
+    texts = keyed.select("key", "text").join(wanted, F.col("key") == F.col("stays")).dropDuplicates(["key"])
+    texts = texts.select("stays", "wanted", _lines(F.col("text")).alias("lines")).select("stays", F.explode(
+        F.transform("wanted", lambda at: F.struct(at.alias("at"), _bare(F.get("lines", at)).alias("line")))).alias("w"))
+    texts = texts.select(F.xxhash64("stays", "w.at").alias("h"), "w.line")
+    gone = copies.select("key", "k", F.xxhash64("stays", "at").alias("h")).join(texts, "h")
+    gone = gone.groupBy("key").agg(F.collect_list(F.struct("k", "line")).alias("gone"))
+
+    def left(lines: Column) -> Column:
+        """The lines but those that are equal, byte for byte, to the ones they repeat."""
+        same = F.transform(F.filter("gone", lambda g: _bare(F.get(lines, g["k"])) == g["line"]), lambda g: g["k"])
+        # Blank lines at the start of a text go with its first line.
+        same = _let(same, lambda ks: F.when((F.trim(lines[0], F.lit(BLANKS)) == "") & F.array_contains(ks, 1), F.concat(ks, F.array(F.lit(0)))).otherwise(ks))
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), same)
+        return F.transform(stay, lambda k: F.get(lines, k))
 
     whole = F.coalesce(F.col("row").getField(text_col), F.lit(""))
     cut = keyed.select("key", "row").join(gone, "key", "left").withColumn(
-        "left", F.when(F.col("gone").isNotNull(), F.filter(chunks(whole), stays))
+        "left", F.when(F.col("gone").isNotNull(), _let(_lines(whole), left))
     )
-    lines = F.aggregate("left", F.lit(0), lambda n, chunk: n + chunk["lines"])
-    text = F.when(F.col("left").isNull(), F.col("row").getField(text_col)).otherwise(F.array_join("left.part", "\n"))
-    removed = F.when(F.col("left").isNull(), 0).otherwise(F.size(F.split(whole, "\n")) - lines)
+    text = F.when(F.col("left").isNull(), F.col("row").getField(text_col)).otherwise(F.array_join("left", "\n"))
+
+    def breaks(text: Column) -> Column:
+        return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+
+    lines_left = F.when(F.size("left") > 0, breaks(F.array_join("left", "\n")) + 1).otherwise(0)
+    removed = F.when(F.col("left").isNull(), 0).otherwise(breaks(whole) + 1 - lines_left)
     return cut.select(
         removed.alias("removed_lines"),
         *[text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns],

@@ -175,8 +175,22 @@ def test_repeated_passages_go_from_all_but_the_first(spark):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
     assert [got[i].text == texts[i] for i in (0, 3)] == [True, True] and got[4].text == "end"
     for i in (1, 2):
-        left = got[i].text.split("\n")
-        assert set(own[i]) <= set(left) and len(set(left) & set(passage)) <= 10
+        assert got[i].text == "\n".join(own[i]) and got[i].removed_lines == 40
+
+
+def test_short_passages_go_whole_whatever_stands_around_them(spark):
+    rng = random.Random(7)
+    passages = [[prose(rng, n) for n in rng.choice([(12,) * 5, (49, 1), (3, 45, 2, 9), (1,) * 50])] for _ in range(30)]
+    first = [[prose(rng, 8), *p, prose(rng, 8)] for p in passages]
+    own = [[prose(rng, 8), prose(rng, 8)] for _ in passages]
+    texts = ["\n".join(t) for t in first] + ["\n".join([o[0], *p, "", o[1]]) for o, p in zip(own, passages, strict=True)]
+    few = "\n".join(prose(rng, 7) for _ in range(7))  # 49 words
+    texts += [few, few, "\n\n" + texts[0] + "\n\n", "\n".join(["one two three four five"] * 25)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert [got[i] for i in range(30)] == texts[:30]
+    assert [got[i] for i in range(30, 60)] == ["\n".join(o) for o in own]
+    assert (got[60], got[61], got[62]) == (few, few, "")
+    assert got[63] == "\n".join(["one two three four five"] * 10)  # the passage itself stays whole
 
 
 def test_benchmark_passages_are_found_despite_changed_words(spark):
