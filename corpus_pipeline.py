@@ -31,8 +31,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Documents without passages that an earlier one holds.
 
     A document of which nothing is left goes; a text that was empty before stays.
+    Near copies go whole, as the few lines left of them would no longer resemble the first document.
     """
-    cut = remove_repeated_lines(docs).filter("removed_lines = 0 or trim(text) != ''")
+    cut = remove_repeated_lines(docs, drop_near_copies=True).filter("removed_lines = 0 or trim(text) != ''")
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, length).otherwise(F.col("n_chars")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from lakeward.llm.frames import packed, read_documents, same_row, stored
 
 #: Passages with so many words are removed when they stand elsewhere already.
 PASSAGE_WORDS = 50
+#: Near copies share so many percent of their shingles, which have so many words.
+NEAR_PERCENT, SHINGLE_WORDS = 80, 5
 BLANKS = " \t\n\x0b\x0c\r"
 #: A line break before a line with words. Blank lines thus belong to the line before them.
 BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
@@ -70,19 +73,8 @@ def chunks(text: Column) -> Column:
     return _let(_lines(text), hashed)
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without passages of lines that stand elsewhere already.
-
-    A passage is a run of whole lines with at least 50 words together. Lines
-    are equal up to blanks at their end, and blank lines go with the line before
-    them. Of equal passages, the one in the smallest doc_id (null last), and
-    there the first, stays. The columns are those of ``docs``, the text without
-    the removed passages, after ``removed_lines``, the number of lines taken
-    out. Null texts stay null. Rows equal in id and text count as one document
-    and are changed alike.
-    """
-    keyed = packed(docs, id_col, text_col).withColumn("key", F.xxhash64(same_row(F.col("doc_id"), F.col("text"))))
-    found = stored(keyed.select("doc_id", "key", F.inline(chunks(F.col("text")))))
+def _repeats(found: DataFrame) -> DataFrame:
+    """Each line k of a repeated chunk, with the line that it repeats: columns key, k, stays and at."""
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key", "k")
     groups = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
     # Another key than the grouping's: the join then shuffles anew, and Spark can split the places of a frequent chunk.
@@ -93,12 +85,66 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = found.join(groups, (found["h"] == groups["met"]) & (found["hash"] == groups["of"]))
     # A chunk that overlaps the one that stays is a part of it.
     copies = copies.filter("key != stays or k >= at + n")
-    # Each line of the copies once, with the line that it repeats.
     copies = copies.groupBy("key", "stays", (F.col("k") - F.col("at")).alias("shift")).agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("k", F.col("k") + F.col("n") - 1)))).alias("ks")
     )
-    copies = stored(copies.select("key", "stays", "shift", F.explode("ks").alias("k")).select(
+    return stored(copies.select("key", "stays", "shift", F.explode("ks").alias("k")).select(
         "key", "k", "stays", (F.col("k") - F.col("shift")).alias("at")))
+
+
+def _shingles(text: Column) -> Column:
+    """The hashes of all different runs of five words, or of all words if they are fewer."""
+    plain = F.trim(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(BLANKS))
+    words = F.transform(F.split(plain, r"[\x20\x09-\x0D]++"), lambda word: F.xxhash64(word))
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
+
+    return _let(words, runs)
+
+
+def _near_copies(keyed: DataFrame, copies: DataFrame) -> DataFrame:
+    """The keys of documents that are near copies of one whose lines they repeat."""
+    pairs = stored(copies.filter("key != stays").select("key", "stays").distinct())
+    met = pairs.select("key").union(pairs.select("stays")).distinct()
+    sets = keyed.select("key", "text").join(met, "key").select("key", _shingles(F.col("text")).alias("set"))
+    sets = stored(sets.withColumn("size", F.size("set")))
+    # Sets of very different sizes can't be near copies, so a long document isn't sent to all that repeat a part of it.
+    sizes = sets.select("key", "size").distinct()
+    first = sizes.select(F.col("key").alias("stays"), F.col("size").alias("other"))
+    pairs = pairs.join(first, "stays").join(sizes, "key")
+    pairs = pairs.filter(100 * F.least("size", "other") >= NEAR_PERCENT * F.greatest("size", "other")).select("key", "stays")
+    others = sets.select(F.col("key").alias("stays"), F.col("set").alias("other"))
+    both = pairs.join(others, "stays").join(sets.select("key", "set"), "key")
+    shared = F.size(F.array_intersect("set", "other"))
+    return stored(both.filter(100 * shared >= NEAR_PERCENT * (F.size("set") + F.size("other") - shared)).select("key").distinct())
+
+
+def remove_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", drop_near_copies: bool = False
+) -> DataFrame:
+    """The documents without passages of lines that stand elsewhere already.
+
+    A passage is a run of whole lines with at least 50 words together. Lines
+    are equal up to blanks at their end, and blank lines go with the line before
+    them. Of equal passages, the one in the smallest doc_id (null last), and
+    there the first, stays. The columns are those of ``docs``, the text without
+    the removed passages, after ``removed_lines``, the number of lines taken
+    out. Null texts stay null. Rows equal in id and text count as one document
+    and are changed alike.
+
+    Of a near copy, only the few changed lines would be left. With
+    ``drop_near_copies``, documents that share 80 % of their five-word shingles
+    with an earlier one whose passages they repeat are left out, and what only
+    they held before others stays in those.
+    """
+    keyed = packed(docs, id_col, text_col).withColumn("key", F.xxhash64(same_row(F.col("doc_id"), F.col("text"))))
+    found = stored(keyed.select("doc_id", "key", F.inline(chunks(F.col("text")))))
+    copies = _repeats(found)
+    if drop_near_copies:
+        near = _near_copies(keyed, copies)
+        copies = _repeats(found.join(near, "key", "left_anti"))
     # The bytes of each repeated line, from the place where it stays.
     wanted = copies.groupBy("stays").agg(F.collect_set("at").alias("wanted"))
     texts = keyed.select("key", "text").join(wanted, F.col("key") == F.col("stays")).dropDuplicates(["key"])
@@ -106,7 +152,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.transform("wanted", lambda at: F.struct(at.alias("at"), _bare(F.get("lines", at)).alias("line")))).alias("w"))
     texts = texts.select(F.xxhash64("stays", "w.at").alias("h"), "w.line")
     gone = copies.select("key", "k", F.xxhash64("stays", "at").alias("h")).join(texts, "h")
-    gone = gone.groupBy("key").agg(F.collect_list(F.struct("k", "line")).alias("gone"))
+    gone = gone.groupBy("key").agg(F.collect_list(F.struct("k", "line")).alias("gone")).withColumn("near", F.lit(False))
+    if drop_near_copies:
+        gone = gone.unionByName(near.withColumn("near", F.lit(True)), allowMissingColumns=True)
 
     def left(lines: Column) -> Column:
         """The lines but those that are equal, byte for byte, to the ones they repeat."""
@@ -117,7 +165,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return F.transform(stay, lambda k: F.get(lines, k))
 
     whole = F.coalesce(F.col("row").getField(text_col), F.lit(""))
-    cut = keyed.select("key", "row").join(gone, "key", "left").withColumn(
+    cut = keyed.select("key", "row").join(gone, "key", "left").filter("near is null or not near").withColumn(
         "left", F.when(F.col("gone").isNotNull(), _let(_lines(whole), left))
     )
     text = F.when(F.col("left").isNull(), F.col("row").getField(text_col)).otherwise(F.array_join("left", "\n"))

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeward.llm import (
     byte_bpe,
     decontamination,
@@ -193,6 +194,22 @@ def test_short_passages_go_whole_whatever_stands_around_them(spark):
     assert got[63] == "\n".join(["one two three four five"] * 10)  # the passage itself stays whole
 
 
+def test_pipeline_keeps_one_of_each_group_and_no_fragments(spark, scratch):
+    rng = random.Random(10)
+    texts = []
+    for i in range(12):
+        lines = [prose(rng, 30) for _ in range(10)]
+        changed = [*lines[:4], lines[4].replace(" ", " changed ", 1), *lines[5:]]
+        texts += ["\n".join(lines), "\n".join(lines if i % 2 else changed)]
+    added = [prose(rng, 30) for _ in range(2)]  # stands first in a near copy, which goes
+    texts += ["\n".join([texts[0], *added]), "\n".join([prose(rng, 90), *added])]
+    docs = table(spark, texts)
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("line_dedup", "near_copies"):
+            docs = stage(spark, docs, scratch)
+    assert {r.doc_id: r.text for r in docs.collect()} == {i: texts[i] for i in (*range(0, 24, 2), 25)}
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark):
     rng = random.Random(8)
     items = [prose(rng, 30) for _ in range(5)]
