@@ -165,8 +165,9 @@ def discovered(entities: DataFrame) -> DataFrame:
 
     Seeds, the rules' findings, have a score of 1. In each round a pattern gets
     the mean score of the different identifiers it has met, and every other
-    identifier the mean of its patterns. Patterns with fewer than five
-    identifiers have no score.
+    identifier the mean of its patterns, or the best of them if that one is sure
+    by itself: a telling word before an identifier counts, whatever follows.
+    Patterns with fewer than five identifiers have no score and are left out.
     """
     links = entities.select("found", "seed", F.explode("patterns").alias("pattern"))
     links = stored(links.groupBy("pattern", "found").agg(F.max("seed").alias("seed")))
@@ -178,7 +179,8 @@ def discovered(entities: DataFrame) -> DataFrame:
         trust = trust.select(F.xxhash64("pattern").alias("key"), "trust")
         rated = links.withColumn("key", F.xxhash64("pattern")).join(trust, "key", "left")
         means = rated.groupBy("found").agg(
-            F.when(F.max("seed"), 1.0).otherwise(F.avg(F.coalesce("trust", F.lit(0.0)))).alias("score"), F.max("seed").alias("known")
+            F.when(F.max("seed"), 1.0).when(F.max("trust") >= SURE, F.max("trust")).otherwise(F.coalesce(F.avg("trust"), F.lit(0.0))).alias("score"),
+            F.max("seed").alias("known"),
         )
         means = stored(means)
         scores = links.select("pattern", "found").join(means.select("found", "score"), "found")

@@ -275,6 +275,17 @@ def test_personal_data_learns_contexts(spark):
     assert got[60] == f"context:{start}:{start + 10}"
 
 
+def test_one_telling_neighbour_suffices(spark):
+    rng = random.Random(13)
+    texts = [f"{prose(rng, 5)} customer 192.168.{i}.7 {prose(rng, 5)}" for i in range(60)]
+    texts += [f"{prose(rng, 5)} number {i}00{i} and {prose(rng, 5)}" for i in range(10, 30)]  # plain numbers
+    # Made-up identifiers that no rule knows, before a rare word, before several, and before an ordinary one.
+    texts += [f"{prose(rng, 5)} customer {x} {prose(rng, 5)}" for x in ("QX-77123-B rarely", "QX-5512-C once", "QX-5512-C twice", "QX-90210-D and")]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(table(spark, texts)).collect()}
+    assert all(got[i].startswith("context:") for i in range(80, 84))
+    assert not any(got[i] for i in range(60, 80))
+
+
 def test_secrets_by_rules_and_by_the_network(spark):
     rng = random.Random(12)
 
