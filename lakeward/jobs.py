@@ -7,14 +7,19 @@ loaded build what they need from the delivered tables themselves.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.plans import reports
+from lakeward.plans import daily, reports
 from lakeward.plans import gold as gold_plan
 from lakeward.plans import silver as silver_plan
-from lakeward.plans.warehouse import warehouse_for
+from lakeward.plans.cycle import delivered_records
+from lakeward.plans.tables import SalesTables
+from lakeward.plans.warehouse import new_root, warehouse_for
 from lakeward.schemas import BRONZE_COLUMNS, BUSINESS_COLUMNS
+from lakeward.sources.feed import extract_files, read_extract_records
 
 
 def type_staging_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -351,3 +356,43 @@ def stable_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def stable_location_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     from lakeward.plans.history import stable_location_dimension
     return stable_location_dimension(warehouse_for(spark, source_dir).bronze)
+
+
+# --- tables that users query by name ---------------------------------------------------
+
+def _installation(spark: SparkSession, label: str, **options: bool) -> SalesTables:
+    """Empty named tables in a new folder, under schema names of their own."""
+    root = new_root(spark, label)
+    return SalesTables(spark, root, f"{label}_{root[-12:]}_", **options)
+
+
+def publish_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the extract files in two runs and list the seven published tables as users see them."""
+    tables = _installation(spark, "named")
+    records = read_extract_records(spark, source_dir)
+    files = extract_files(records)
+    half = F.col("received_at") <= F.lit(midpoint_moment(spark, source_dir))
+    tables.load(records, files.where(half))
+    tables.load(records, files)
+    return tables.overview()
+
+
+def fact_sales_stable_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact against stored dimensions that grow in two runs and keep every key."""
+    tables = _installation(spark, "stable", stable_keys=True)
+    records = read_extract_records(spark, source_dir)
+    files = extract_files(records)
+    half = F.col("received_at") <= F.lit(midpoint_moment(spark, source_dir))
+    tables.load(records, files.where(half))
+    tables.load(records, files)
+    return spark.table(tables.name("gold", "fact_sales"))
+
+
+def daily_load_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all delivered files by delivery day and report what every day changed."""
+    load_time = dt.datetime.now(dt.timezone.utc)
+    tables = _installation(spark, "daily")
+    records, ragged, files = delivered_records(spark, source_dir, load_time)
+    files = daily.with_days(files, load_time)
+    daily.load_days(tables, records, files, load_time, days_at_once=200)
+    return daily.day_report(files, tables.staged(), ragged, tables.versions())

@@ -29,15 +29,16 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def with_ordinal(df: DataFrame, order_by: Sequence[Column | str], name: str,
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, spread_by: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order_by`` (ascending, nulls first unless stated).
 
     The order must be total (no ties) for the numbering to be repeatable; callers
-    include enough columns to make it so.
+    include enough columns to make it so. With ``spread_by`` only that many first
+    columns decide which task a row goes to; few rows may share their values.
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (df.repartitionByRange(_partitions(df, num_partitions), *keys)
+    ranged = (df.repartitionByRange(_partitions(df, num_partitions), *keys[:spread_by])
               .sortWithinPartitions(*keys)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))

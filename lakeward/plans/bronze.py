@@ -35,7 +35,7 @@ def number_versions(versions: DataFrame, load_time: dt.datetime, after: int = 0)
 
     Keeps the appending file as ``source_file`` and ``source_received_at``.
     """
-    numbered = with_ordinal(versions, BRONZE_ORDER, "__id")
+    numbered = with_ordinal(versions, BRONZE_ORDER, "__id", spread_by=len(LOAD_ORDER) + 1)
     return numbered.select(
         (F.col("__id") + F.lit(after)).alias("bronze_id"),
         *BUSINESS_COLUMNS,

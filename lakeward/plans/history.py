@@ -110,27 +110,33 @@ def late_arrivals(silver: DataFrame, bronze: DataFrame, threshold_days: int = 28
         F.col("lag_days") > threshold_days)
 
 
-def effective_versions(bronze: DataFrame) -> DataFrame:
+def versions_after_files(bronze: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Per line and appending file, the version that is the line's latest after that file's load.
 
-    Adds ``valid`` (passes every silver rule) and ``__prev_*`` values of the version
-    it replaced, so a replay can add the new version and remove the old one.
+    Adds ``valid``: the version passes every silver rule.
     """
     per_file = bronze.groupBy("row_id", "source_received_at", "source_file").agg(
         F.max(F.struct("bronze_id", *[c for c in BUSINESS_COLUMNS if c != "row_id"])).alias("__v"))
     per_file = per_file.select("row_id", "source_received_at", "source_file", "__v.*")
-    per_file = per_file.withColumn("valid", all_pass(silver_plan.silver_rules()))
-    return with_neighbor(per_file, ["row_id"], ["source_received_at", "source_file"],
+    return per_file.withColumn("valid", all_pass(silver_plan.silver_rules(ignore_case)))
+
+
+def effective_versions(bronze: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """``versions_after_files`` with ``__prev_*`` values of the version that each one replaced.
+
+    A replay can so add the new version and remove the old one.
+    """
+    return with_neighbor(versions_after_files(bronze, ignore_case), ["row_id"], ["source_received_at", "source_file"],
                          ["valid", "sales", "profit"], "__prev_")
 
 
-def file_deltas(versions: DataFrame) -> DataFrame:
+def file_deltas(versions: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Per appending file, the change it makes to silver's row count, sales and profit.
 
     Each effective version adds itself if valid and removes the version it
     replaced if that one was valid.
     """
-    eff = effective_versions(versions)
+    eff = effective_versions(versions, ignore_case)
     zero = F.lit(0).cast("decimal(18,4)")
     was_valid = F.coalesce(F.col("__prev_valid"), F.lit(False))
     delta_rows = F.when(F.col("valid"), 1).otherwise(0) - F.when(was_valid, 1).otherwise(0)
@@ -168,17 +174,18 @@ def silver_growth_by_file(bronze: DataFrame, files: DataFrame) -> DataFrame:
     return accumulate(files, file_deltas(bronze))
 
 
-def stable_dimension(bronze: DataFrame, attributes: list[str], key: str,
-                     stored: DataFrame | None = None) -> DataFrame:
-    """A dimension whose keys never change: members numbered in order of first appearance in silver.
+def new_members(bronze: DataFrame, attributes: list[str], key: str, stored: DataFrame | None = None,
+                ignore_case: bool = False) -> DataFrame:
+    """Members that the files of ``bronze`` bring to silver and ``stored`` lacks, with keys after its largest one.
 
-    A member first appears with the first effective valid version carrying it,
-    trimmed as silver stores it. Members new in one load get consecutive keys
-    after the largest key of ``stored`` (if given), ordered by their attributes.
+    A member first appears with the first version that is valid and its line's
+    latest after a file, trimmed as silver stores it. Members that one file
+    brings are numbered by their attributes, so grouping files into loads
+    differently changes no key.
     """
-    eff = effective_versions(bronze).where(F.col("valid"))
+    valid = versions_after_files(bronze, ignore_case).where(F.col("valid"))
     attrs = [F.trim(F.col(a)).alias(a) if a in TEXT_COLUMNS else F.col(a) for a in attributes]
-    firsts = (eff.select(*attrs, F.struct("source_received_at", "source_file").alias("__at"))
+    firsts = (valid.select(*attrs, F.struct("source_received_at", "source_file").alias("__at"))
               .groupBy(*attributes).agg(F.min("__at").alias("__at")))
     firsts = firsts.select(*attributes, F.col("__at.source_received_at").alias("__received"),
                            F.col("__at.source_file").alias("first_file"))
@@ -188,7 +195,13 @@ def stable_dimension(bronze: DataFrame, attributes: list[str], key: str,
         firsts = firsts.join(known, [firsts[a].eqNullSafe(known[f"__s_{a}"]) for a in attributes], "left_anti")
         offset = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     numbered = with_ordinal(firsts, ["__received", "first_file", *attributes], "__k")
-    added = numbered.select((F.col("__k") + F.lit(offset)).alias(key), *attributes, "first_file")
+    return numbered.select((F.col("__k") + F.lit(offset)).alias(key), *attributes, "first_file")
+
+
+def stable_dimension(bronze: DataFrame, attributes: list[str], key: str, stored: DataFrame | None = None,
+                     ignore_case: bool = False) -> DataFrame:
+    """A dimension whose keys never change: ``stored``, if given, and its new members (see ``new_members``)."""
+    added = new_members(bronze, attributes, key, stored, ignore_case)
     return added if stored is None else stored.select(key, *attributes, "first_file").unionByName(added)
 
 

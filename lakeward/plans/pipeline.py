@@ -154,9 +154,6 @@ class WarehouseStore:
             self._cached_log = sorted(rows, key=lambda r: (r["committed_at"], r["batch"] or ""))
         return [r for r in self._cached_log if table is None or r["table"] == table]
 
-    def _commit(self, table: str, kind: str, path: str, rows: int, files: list[str] | None = None) -> None:
-        self.commit(Written(table, kind, path, rows, files or []))
-
     def refresh(self) -> None:
         """Forget the cached commit log, to see commits made by other writers."""
         self._cached_log = None
@@ -460,7 +457,7 @@ class WarehouseLoader:
 
         for name, (fresh, attrs, key) in dims.items():
             if self.stable_keys:
-                fresh = history.stable_dimension(self.bronze(), attrs, key, self.store.read(name))
+                fresh = history.stable_dimension(self.bronze(), attrs, key, self.store.read(name), self.ignore_case)
             write(name, fresh)
         write("dim_date", dim_date(silver))
         write("fact_sales", fact_sales(silver, stored["dim_customer"], stored["dim_product"], stored["dim_location"]))
@@ -531,5 +528,5 @@ class WarehouseLoader:
         start = F.lit(dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
         baseline = silver_plan.latest_versions(held).withColumns({"source_file": F.lit(""), "source_received_at": start})
         versions = baseline.select(*columns).unionByName(batch)
-        deltas = history.file_deltas(versions).where(F.col("file_name") != "")
+        deltas = history.file_deltas(versions, self.ignore_case).where(F.col("file_name") != "")
         return history.accumulate(files, deltas, rows_before, sales_before, profit_before)
