@@ -12,14 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.plans import daily, reports
+from lakeward.plans import analyses, daily, reports
 from lakeward.plans import gold as gold_plan
 from lakeward.plans import silver as silver_plan
 from lakeward.plans.cycle import delivered_records
+from lakeward.plans.staging import TYPED_FLAG, type_records
 from lakeward.plans.tables import SalesTables
 from lakeward.plans.warehouse import new_root, warehouse_for
 from lakeward.schemas import BRONZE_COLUMNS, BUSINESS_COLUMNS
-from lakeward.sources.feed import extract_files, read_extract_records
+from lakeward.sources.csv_files import land_csv_lines
+from lakeward.sources.feed import extract_files, read_csv_lines, read_extract_records, read_manifest
 
 
 def type_staging_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,3 +398,51 @@ def daily_load_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     files = daily.with_days(files, load_time)
     daily.load_days(tables, records, files, load_time, days_at_once=200)
     return daily.day_report(files, tables.staged(), ragged, tables.versions())
+
+
+# --- analyses ----------------------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, for bundles and recommendations."""
+    return analyses.products_bought_together(warehouse_for(spark, source_dir).gold)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales with all subtotals, as one table behind a dashboard."""
+    return analyses.sales_cube(warehouse_for(spark, source_dir).gold)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each starting month buy again, month by month."""
+    return analyses.customer_cohort_retention(warehouse_for(spark, source_dir).gold)
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next year's sales per sub-category and month, beside last year's forecast and sales."""
+    return analyses.monthly_sales_forecast(warehouse_for(spark, source_dir).gold)
+
+
+def customer_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each customer will buy next year, beside last year's forecast and sales."""
+    return analyses.customer_value_forecast(warehouse_for(spark, source_dir).gold)
+
+
+def discount_breakeven(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to which discount each sub-category earns money."""
+    return analyses.discount_breakeven(warehouse_for(spark, source_dir).gold)
+
+
+def monthly_sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the reported figures of each month changed through late and corrected lines."""
+    w = warehouse_for(spark, source_dir)
+    return analyses.monthly_sales_restatements(w.typed_all, w.bronze)
+
+
+def quarantine_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records set aside per delivered file, announced files without records included."""
+    landed, ragged = land_csv_lines(read_csv_lines(spark, source_dir))
+    typed = warehouse_for(spark, source_dir).typed_all.select("file_name", TYPED_FLAG)
+    typed = typed.unionByName(type_records(landed).select("file_name", TYPED_FLAG))
+    files = (typed.select("file_name").unionByName(read_csv_lines(spark, source_dir).select("file_name"))
+             .unionByName(read_manifest(spark, source_dir).select("file_name")))
+    return analyses.quarantine_by_file(files, typed, ragged)
