@@ -25,9 +25,9 @@ SPLIT = regex.compile(
 #: White space that touches a blank, or a blank at the end.
 BLANKS = r" (?:[\s\v\x{85}\pZ]|$)|[\s\v\x{85}\pZ] "
 #: Characters of text whose words are merged together.
-GROUP_CHARS = 2_000_000
-#: Parts of texts that a Python worker remembers between groups.
-REMEMBERED = 300_000
+GROUP_CHARS = 1_500_000
+#: Bytes of encoded parts of texts that a Python worker remembers between groups, roughly.
+REMEMBERED = 60_000_000
 
 
 class MergeReplay:
@@ -58,6 +58,7 @@ class MergeReplay:
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.token_starts = np.cumsum([0, *map(len, tokens)])
         self.known: dict[str, bytes] = {}
+        self.room = REMEMBERED
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank that each pair merges to, or -1. Negative ids are in no pair."""
@@ -135,15 +136,18 @@ class MergeReplay:
 
     def _parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all parts, and where each part's ids start."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         known = self.known
         new = [part for part in dict.fromkeys(parts) if part not in known]
         split = [SPLIT.findall(part) for part in new]
         words = list({word for found in split for word in found})
         merged = dict(zip(words, self.merge_words(words), strict=True))
-        known.update(zip(new, [b"".join([merged[word] for word in found]) for found in split], strict=True))
-        codes = [known[part] for part in parts]
+        found = dict(zip(new, [b"".join([merged[word] for word in words]) for words in split], strict=True))
+        codes = [known.get(part) or found.get(part, b"") for part in parts]
+        for part, code in found.items():
+            if self.room <= 0:  # the parts met first are mostly the common ones
+                break
+            known[part] = code
+            self.room -= 150 + 4 * len(part) + len(code)
         return np.frombuffer(b"".join(codes), "<u4"), np.cumsum([0, *map(len, codes)]) // 4
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,11 +22,11 @@ from lakeward.llm.words import spread, word_codes
 from lakeward.session import ensure_checkpoint_dir
 
 #: Characters of text that make one shard of a file; a longer text makes a shard of its own.
-SHARD_CHARS = 8_000_000
+SHARD_CHARS = 4_000_000
 #: A pair is frequent if at least one in so many places of a shard has it.
 FREQUENT = 8192
-#: Words that a Python worker remembers between shards.
-REMEMBERED = 1_000_000
+#: Bytes of encoded words that a Python worker remembers between shards, roughly.
+REMEMBERED = 160_000_000
 
 
 class WordEncoder:
@@ -37,19 +38,22 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
+        self.room = REMEMBERED
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the number of ids of each."""
         codes, starts, words = word_codes([text.replace("\n", " ") for text in texts])
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        known = self.known
-        new = [word for word in words if word not in known]
+        values = [self.known.get(word) for word in words]
+        new = [i for i, value in enumerate(values) if value is None]
         for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        values = [known[word] for word in words] + [int(end_id).to_bytes(4, "little")]
+            part = [words[i] for i in new[at : at + 10_000]]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            for i, word, encoding in zip(new[at : at + 10_000], part, found, strict=True):
+                values[i] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+                if self.room > 0:  # the words met first are mostly the common ones
+                    self.known[word] = values[i]
+                    self.room -= 150 + 4 * len(word) + len(values[i])
+        values.append(int(end_id).to_bytes(4, "little"))
         cuts = np.cumsum([0, *map(len, values)]) // 4
         codes = np.insert(codes, starts[1:], len(words))
         ids, at = spread(np.frombuffer(b"".join(values), "<u4"), cuts, codes)
