@@ -47,13 +47,6 @@ def failed_rule_names(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*[F.when(r.listed(), F.lit(r.name)) for r in rules]))
 
 
-def apply_rules(df: DataFrame, rules: Sequence[Rule], reasons: str = "failed_rules") -> tuple[DataFrame, DataFrame]:
-    """Split rows into those passing every rule and the rest with their failed rule names."""
-    kept = df.where(all_pass(rules))
-    rejected = df.where(~all_pass(rules)).withColumn(reasons, failed_rule_names(rules))
-    return kept, rejected
-
-
 def count_violations(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
     """One row per named check with the number of rows for which it is true.
 

@@ -38,15 +38,6 @@ MAX_LENGTH: dict[str, int] = {n: m for n, _, m in BUSINESS_FIELDS if m is not No
 # Staged records: every business field as delivered text.
 STAGING_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in BUSINESS_COLUMNS])
 
-# Record provenance carried by staged extract rows.
-RECORD_KEYS = ["file_name", "record_no"]
-
-TYPED_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("record_no", T.IntegerType()),
-     T.StructField("received_at", T.TimestampType())]
-    + [T.StructField(n, t) for n, t, _ in BUSINESS_FIELDS]
-)
-
 BRONZE_COLUMNS = ["bronze_id", *BUSINESS_COLUMNS, "bronze_load_date"]
 # Provenance kept beside each stored version: the file whose load appended it.
 BRONZE_LINEAGE_COLUMNS = ["source_file", "source_received_at"]
