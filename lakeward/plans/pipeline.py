@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -346,7 +346,8 @@ class WarehouseLoader:
         return new_versions(typed, history_rows, BUSINESS_COLUMNS, TEXT_COLUMNS, bronze_plan.ARRIVAL)
 
     def load_bronze(self, staged: DataFrame, load_time: dt.datetime | None = None,
-                    files: DataFrame | None = None, skip_loaded: bool = True) -> DataFrame:
+                    files: DataFrame | None = None, skip_loaded: bool = True,
+                    beside: Sequence[Written] = ()) -> DataFrame:
         """Append the new versions of all pending files, in load order, and commit them.
 
         Returns per-file log rows for the staging and bronze layers. With
@@ -355,7 +356,8 @@ class WarehouseLoader:
         ``files`` (file_name, received_at) lists the delivered files, including any
         that hold no records, so that every file gets its log rows. With
         ``skip_loaded=False`` files already loaded are compared again (a reload),
-        which appends nothing for unchanged files.
+        which appends nothing for unchanged files. What ``beside`` holds becomes
+        visible together with the new rows.
         """
         load_time = load_time or _now()
         start = time.monotonic()
@@ -404,7 +406,7 @@ class WarehouseLoader:
             log = log.unionByName(_per_file_log(failed, None, "bronze", 0.0, "failed", message))
             failure = LoadError(message)
         log_written = self.store.write("load_log", log_rows(log))
-        self.store.commit(*written, bronze_written, log_written)
+        self.store.commit(*written, bronze_written, log_written, *beside)
         if failure is not None:
             raise failure
         return self.spark.read.parquet(log_written.path)
@@ -467,9 +469,10 @@ class WarehouseLoader:
     # -- whole cycle ------------------------------------------------------------------
 
     def run(self, staged: DataFrame, load_time: dt.datetime | None = None, publish: bool = True,
-            files: DataFrame | None = None) -> DataFrame:
+            files: DataFrame | None = None, beside: Sequence[Written] = ()) -> DataFrame:
         """Load all pending files: bronze, then silver; log every file and layer.
 
+        If a loaded file now holds more records, the run raises before it loads anything.
         A failing layer is logged as failed and raised after logging; data of the
         earlier layers stays committed. A rerun loads the files that bronze doesn't
         hold yet, and finishes those whose silver step failed. The pending records
@@ -479,6 +482,7 @@ class WarehouseLoader:
         load_time = load_time or _now()
         if files is None:
             files = staged.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+        self._refuse_grown_files(staged)
         pending = self.store.replace("staging", self.pending(staged))
         new_files = self.store.scratch("new_files", files.join(self.store.loaded_files(), "file_name", "left_anti"))
         finished = self.store.load_log().where("layer = 'silver' and status = 'ok'").select("file_name").distinct()
@@ -488,7 +492,7 @@ class WarehouseLoader:
         rows_before = before.count() if before is not None else 0
         sums = before.agg(F.sum("sales"), F.sum("profit")).first() if before is not None else (None, None)
         with self._logging_failure(new_files, "bronze"):
-            self.load_bronze(pending, load_time, new_files)
+            self.load_bronze(pending, load_time, new_files, beside=beside)
         with self._logging_failure(open_files, "silver") as start:
             growth = self._growth(open_files, finished, rows_before, sums[0], sums[1])
             growth = self.store.scratch("growth", growth.select("file_name", F.col("silver_rows").alias("rows")))
@@ -498,6 +502,14 @@ class WarehouseLoader:
                 self.publish_gold()
         return self.store.load_log()
 
+    def _refuse_grown_files(self, staged: DataFrame) -> None:
+        """A file is loaded once, so records added under its name later would be lost without a word."""
+        loaded = self.store.load_log().where("layer = 'staging' and status = 'ok'").groupBy("file_name").agg(F.max("rows").alias("rows"))
+        now = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("now"))
+        grown = now.join(loaded, "file_name").where("now > rows").agg(F.count(F.lit(1)), F.min("file_name")).first()
+        if grown[0]:
+            raise LoadError(f"{grown[0]} loaded files hold more records than when they were loaded, such as {grown[1]}")
+
     @contextmanager
     def _logging_failure(self, files: DataFrame, layer: str) -> Iterator[float]:
         """Log every file as failed in ``layer`` if the block raises; gives the time it started.

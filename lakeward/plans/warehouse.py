@@ -23,7 +23,7 @@ from lakeward.plans import silver as silver_plan
 from lakeward.plans.gold import Gold, build_gold
 from lakeward.plans.staging import TYPED_FLAG, type_records
 from lakeward.session import ensure_checkpoint_dir
-from lakeward.sources.feed import read_extract_records
+from lakeward.sources.feed import read_extract_records, table_path
 
 
 @dataclass
@@ -82,16 +82,26 @@ def build_warehouse(spark: SparkSession, staged: DataFrame, root: str,
     return Warehouse(root, staged, typed_all, bronze, latest, silver, stored_gold, load_time)
 
 
-_BUILT: dict[tuple[str, str], Warehouse] = {}
+_BUILT: dict[tuple[str, str], tuple[str, Warehouse]] = {}
 _LOCK = threading.Lock()
 
 
+def _state(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the extract files in a folder."""
+    held = spark.read.parquet(table_path(source_dir, "order_extract")).inputFiles()
+    return hashlib.sha1("\n".join([source_dir, *sorted(held)]).encode()).hexdigest()
+
+
+def remember(spark: SparkSession, source_dir: str, built: Warehouse) -> None:
+    """Let the session's jobs over ``source_dir`` read the layers of ``built``."""
+    _BUILT[(spark.sparkContext.applicationId, source_dir)] = (_state(spark, source_dir), built)
+
+
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse built from ``source_dir`` in this session, building it on first use."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    """The warehouse built from ``source_dir`` in this session, built on first use and when files were added."""
+    state, key = _state(spark, source_dir), (spark.sparkContext.applicationId, source_dir)
     with _LOCK:
-        if key not in _BUILT:
-            digest = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-            _BUILT[key] = build_warehouse(spark, read_extract_records(spark, source_dir),
-                                          new_root(spark, f"build-{digest}"))
-        return _BUILT[key]
+        if key not in _BUILT or _BUILT[key][0] != state:
+            root = new_root(spark, f"build-{state[:10]}")
+            remember(spark, source_dir, build_warehouse(spark, read_extract_records(spark, source_dir), root))
+        return _BUILT[key][1]

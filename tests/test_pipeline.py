@@ -178,3 +178,45 @@ def test_run_after_a_failed_silver_step_finishes_its_files(spark, scratch, monke
     log = loader.run(_weekly(spark, 3), publish=False)
     silver = {(r["file_name"], r["status"]): r["rows"] for r in log.where("layer = 'silver'").collect()}
     assert silver == {("f1", "ok"): 2, ("f2", "failed"): 0, ("f2", "ok"): 3, ("f3", "ok"): 4}
+
+
+def test_loaded_file_that_grew_is_refused(spark, scratch):
+    import pytest
+    from lakeward.plans.pipeline import LoadError
+    from tests.conftest import record, staged
+    loader = WarehouseLoader(WarehouseStore(spark, scratch + "/wh"))
+    loader.run(_weekly(spark, 1), publish=False)
+    grown = staged(spark, [("f1", "2023-01-01T03:00:00", [record(row_id=str(i)) for i in range(1, 4)])])
+    with pytest.raises(LoadError, match="f1"):
+        loader.run(grown, publish=False)
+    assert loader.silver().count() == 2
+
+
+def test_stable_keys_and_growth_follow_case_blind_rules(spark, scratch):
+    from tests.conftest import record, staged
+    store = WarehouseStore(spark, scratch + "/wh")
+    loader = WarehouseLoader(store, ignore_case=True, stable_keys=True)
+    log = loader.run(staged(spark, [("f1", "2023-01-01T03:00:00", [record(), record(row_id="2", segment="consumer")])]))
+    assert [r["rows"] for r in log.where("layer = 'silver'").collect()] == [2]
+    assert store.read("fact_sales").where("customer_key is null").count() == 0
+
+
+def test_failed_cycle_leaves_no_flags_behind(spark, scratch, monkeypatch):
+    import os
+
+    import pytest
+    from lakeward.plans.cycle import run_load_cycle
+    from tests.conftest import data_dir
+    folder, root = os.path.join(data_dir(), "sf0.001"), scratch + "/wh"
+
+    def fails(*_, **__):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(WarehouseLoader, "load_bronze", fails)
+        with pytest.raises(RuntimeError):
+            run_load_cycle(spark, folder, root)
+    assert WarehouseStore(spark, root).load_log().where("layer = 'manifest'").count() == 0
+    run_load_cycle(spark, folder, root)
+    flags = WarehouseStore(spark, root).load_log().where("layer = 'manifest'")
+    assert 0 < flags.count() == flags.select("file_name").distinct().count()
