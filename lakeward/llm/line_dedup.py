@@ -1,4 +1,11 @@
-"""Repeated passages of lines, found by overlapping content-defined chunks."""
+"""Repeated passages of lines, found by content-defined chunks.
+
+A hash rolls over the hashes of the lines, and its smallest value within reach
+of a passage sets a boundary. The boundaries thus depend on the lines around
+them alone, and text put in before a passage doesn't shift them. A passage that
+stands in two places has a boundary in common there, so only the chunks at
+boundaries that occur more than once are compared as wholes.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +19,8 @@ from lakeward.llm.frames import packed, read_documents, same_row, stored
 
 #: Passages with so many words are removed when they stand elsewhere already.
 PASSAGE_WORDS = 50
+#: The rolling hash covers the lines that hold so many words, so that each passage holds it whole at least once.
+ROLLING_WORDS = 25
 #: Near copies share so many percent of their shingles, which have so many words.
 NEAR_PERCENT, SHINGLE_WORDS = 80, 5
 BLANKS = " \t\n\x0b\x0c\r"
@@ -34,22 +43,39 @@ def _bare(line: Column) -> Column:
 
 
 def chunks(text: Column) -> Column:
-    """The shortest runs of lines with enough words for a passage: an array of (k, n, hash).
+    """The shortest runs of lines with enough words for a passage: an array of (k, n, hash, boundary, at).
 
-    One chunk starts at each line ``k`` and one ends at each, where there are
-    enough words. Where a chunk ends depends on its own lines alone, so a
-    passage has the same chunks wherever it stands, and they cover it whole.
+    The ``boundary`` of a chunk is the smallest rolling hash in it, and ``at``
+    the line where that starts. Around each boundary, one chunk starts at each
+    line ``k`` and one ends at each, where there are enough words. So a passage
+    has the same boundaries and chunks wherever it stands, and they cover it
+    whole, up to its first and last line.
     """
 
-    def reach(words: Column) -> Column:
+    def reach(words: Column, least: int = PASSAGE_WORDS) -> Column:
         """How many of these lines it takes, or null if there are too few words."""
         start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"))
 
         def step(have: Column, more: Column) -> Column:
             longer = F.struct((have["n"] + 1).alias("n"), (have["words"] + more).alias("words"))
-            return F.when(have["words"] >= PASSAGE_WORDS, have).otherwise(longer)
+            return F.when(have["words"] >= least, have).otherwise(longer)
+
+        return F.aggregate(words, start, step, lambda have: F.when(have["words"] >= least, have["n"]))
+
+    def rolling(words: Column, hashes: Column) -> Column:
+        """The rolling hash at each line, and the number of lines that it covers there."""
+
+        def at(k: Column) -> Column:
+            return _let(reach(F.slice(words, k + 1, ROLLING_WORDS), ROLLING_WORDS), lambda n: F.struct(
+                F.xxhash64(F.slice(hashes, k + 1, n)).alias("hash"), n.alias("n")))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words) - 1), at)
 
-        return F.aggregate(words, start, step, lambda have: F.when(have["words"] >= PASSAGE_WORDS, have["n"]))
+    def boundary(rolled: Column, run: Column) -> Column:
+        """The smallest rolling hash that lies in the run, the first of equal ones."""
+        inside = F.slice(rolled, run["k"] + 1, run["n"])
+        return F.array_min(F.transform(inside, lambda r, i: F.when(
+            i + r["n"] <= run["n"], F.struct(r["hash"].alias("hash"), (run["k"] + i).alias("at")))))
 
     def runs(words: Column) -> Column:
         # Every line has a word, so no chunk has more lines than a passage has words.
@@ -67,12 +93,26 @@ def chunks(text: Column) -> Column:
     def hashed(lines: Column) -> Column:
         words = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]++")))
         hashes = F.transform(lines, lambda line: F.xxhash64(_bare(line)))
-        return _let(hashes, lambda h: F.transform(_let(words, runs), lambda run: F.struct(
-            run["k"].alias("k"), run["n"].alias("n"), F.xxhash64(F.slice(h, run["k"] + 1, run["n"])).alias("hash"))))
+
+        def described(h: Column, w: Column, rolled: Column) -> Column:
+            return F.transform(runs(w), lambda run: _let(boundary(rolled, run), lambda b: F.struct(
+                run["k"].alias("k"), run["n"].alias("n"), F.xxhash64(F.slice(h, run["k"] + 1, run["n"])).alias("hash"),
+                b["hash"].alias("boundary"), b["at"].alias("at"))))
+
+        return _let(hashes, lambda h: _let(words, lambda w: _let(rolling(w, h), lambda rolled: described(h, w, rolled))))
 
     return _let(_lines(text), hashed)
 
 
+def _at_repeated_boundaries(found: DataFrame) -> DataFrame:
+    """The chunks whose boundary stands in several places. No other chunk can occur twice."""
+    place = F.struct("key", "at")
+    groups = found.groupBy("boundary").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    # Another key than the grouping's: the join then shuffles anew, and Spark can split the chunks of a frequent boundary.
+    groups = groups.select(F.xxhash64("boundary").alias("met"))
+    return found.withColumn("met", F.xxhash64("boundary")).join(groups, "met", "left_semi").drop("met", "boundary", "at")
+
+
 def _repeats(found: DataFrame) -> DataFrame:
     """Each line k of a repeated chunk, with the line that it repeats: columns key, k, stays and at."""
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key", "k")
@@ -140,7 +180,7 @@ def remove_repeated_lines(
     they held before others stays in those.
     """
     keyed = packed(docs, id_col, text_col).withColumn("key", F.xxhash64(same_row(F.col("doc_id"), F.col("text"))))
-    found = stored(keyed.select("doc_id", "key", F.inline(chunks(F.col("text")))))
+    found = stored(_at_repeated_boundaries(stored(keyed.select("doc_id", "key", F.inline(chunks(F.col("text")))))))
     copies = _repeats(found)
     if drop_near_copies:
         near = _near_copies(keyed, copies)

@@ -194,6 +194,48 @@ def test_short_passages_go_whole_whatever_stands_around_them(spark):
     assert got[63] == "\n".join(["one two three four five"] * 10)  # the passage itself stays whole
 
 
+def without_repeats(texts):
+    """The same by comparing every run of lines of at least 50 words with all those before it."""
+    first, left = {}, []
+    for doc, text in enumerate(texts):
+        lines = text.split("\n")
+        gone = set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(line.rstrip() for line in lines[i:j])
+                if sum(len(line.split()) for line in run) >= 50:
+                    other, at = first.setdefault(run, (doc, i))
+                    if other != doc or at + len(run) <= i:
+                        gone.update(range(i, j))
+        left.append((len(gone), "\n".join(line for k, line in enumerate(lines) if k not in gone)))
+    return left
+
+
+def test_repeated_lines_equal_those_of_comparing_all_runs(spark):
+    rng = random.Random(14)
+    pool = [prose(rng, rng.choice((1, 2, 9, 24, 25, 26, 49, 50, 70))) for _ in range(40)]
+    passages = [[rng.choice(pool) for _ in range(rng.randint(2, 9))] for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        lines = []
+        for _ in range(rng.randint(1, 5)):
+            start, end = sorted(rng.sample(range(10), 2))
+            lines += rng.choice(passages)[start:end] + [rng.choice(pool) if rng.random() < 0.3 else prose(rng, rng.randint(1, 30))]
+        texts.append("\n".join(line + rng.choice(("", "", " \t")) for line in lines))
+    got = {r.doc_id: (r.removed_lines, r.text) for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    want = without_repeats(texts)
+    assert [got[i] for i in range(len(texts))] == want and sum(n > 0 for n, _ in want) > 50
+
+
+def test_boundaries_stay_when_lines_are_put_in_before(spark):
+    rng = random.Random(15)
+    lines = [prose(rng, rng.randint(3, 30)) for _ in range(200)]
+    docs = table(spark, ["\n".join(lines), "\n".join([prose(rng, 7), *lines])])
+    rows = docs.select("doc_id", F.inline(line_dedup.chunks(F.col("text")))).select("doc_id", "boundary", "at").distinct().collect()
+    old, new = ({(r.boundary, r["at"] - doc) for r in rows if r.doc_id == doc} for doc in (0, 1))
+    assert old <= new and len(new - old) <= 2 and len(old) < 150
+
+
 def test_pipeline_keeps_one_of_each_group_and_no_fragments(spark, scratch):
     rng = random.Random(10)
     texts = []
