@@ -17,11 +17,13 @@ from lakeward.llm.shingles import word_hashes
 
 #: Labelled documents that serve as examples, at most.
 EXAMPLES = 6000
-#: A word is a term if labels depend on it this clearly (chi-square with one degree of freedom).
+#: A word is telling if labels depend on it this clearly (chi-square with one degree of freedom).
 CLEAR = 30.0
+#: What any other word counts, next to a telling one.
+ORDINARY = 0.03
 NEIGHBOURS = 25
-#: Examples in one block of an inverted list.
-BLOCK = 64
+#: Examples in one block of an inverted list, and blocks that are scored before the others are held against them.
+BLOCK, FIRST = 64, 4
 GROUP_CHARS = 1_000_000
 
 
@@ -34,26 +36,43 @@ def term_counts(words: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, counts.astype(float)
 
 
-def choose_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The words on whose presence the label clearly depends, as sorted hashes."""
+def run_places(starts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that these runs cover, one run after another, and each run's length."""
+    lengths = starts[runs + 1] - starts[runs]
+    ends = np.cumsum(lengths)
+    places = np.repeat(starts[runs] - ends + lengths, lengths)
+    places += np.arange(len(places))
+    return places, lengths
+
+
+def weigh_terms(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All words of the examples, as sorted hashes, and how much each tells: 1 where the label clearly depends on it."""
     sets = [np.unique(words) for words in texts]
     words, which, all_of = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_inverse=True, return_counts=True)
     toxic = np.bincount(which, np.repeat(labels, [len(s) for s in sets]), len(words))
     n, t = len(labels), labels.sum()
     rest = all_of * (n - all_of) * float(t) * float(n - t)
     chi = n * (toxic * (n - t - all_of + toxic) - (all_of - toxic) * (t - toxic)) ** 2 / np.maximum(rest, 1)
-    return words[(all_of >= 5) & (chi >= CLEAR)]
+    return words, np.where((all_of >= 5) & (chi >= CLEAR), 1.0, ORDINARY)
 
 
 @dataclass
 class Examples:
-    """Labelled examples as inverted lists of unit TF-IDF vectors, with each block's largest weight."""
+    """Labelled examples as inverted lists of unit TF-IDF vectors, with each block's largest weight.
+
+    The entries of a term in one block of examples form a run. ``term_runs``
+    says where each term's runs start, ``run_starts`` where each run's entries do.
+    """
 
     terms: np.ndarray
     idf: np.ndarray
     ids: list
     labels: np.ndarray
-    lists: list[tuple[np.ndarray, np.ndarray]]
+    owners: np.ndarray
+    held: np.ndarray
+    term_runs: np.ndarray
+    run_starts: np.ndarray
+    run_blocks: np.ndarray
     largest: np.ndarray
     without: float = 0.0
     votes: np.ndarray | None = None
@@ -61,15 +80,24 @@ class Examples:
 
     @classmethod
     def index(cls, terms: np.ndarray, idf: np.ndarray, ids: list, labels: np.ndarray, texts: list[np.ndarray]) -> Examples:
-        blocks = -(-len(ids) // BLOCK) or 1
-        entries: list[list[tuple[int, float]]] = [[] for _ in terms]
-        made = cls(terms, idf, ids, labels, [], np.zeros((len(terms), blocks)))
-        for i, words in enumerate(texts):
-            for term, weight in zip(*made.vector(words), strict=True):
-                entries[term].append((i, weight))
-                made.largest[term, i // BLOCK] = max(made.largest[term, i // BLOCK], weight)
-        made.lists = [(np.array([i for i, _ in e], np.int64), np.array([w for _, w in e])) for e in entries]
-        made.calibrate(texts)
+        """Index the examples, those with the same heaviest term side by side, so that whole blocks can be passed over."""
+        none = np.zeros(0, np.int64)
+        made = cls(terms, idf, ids, labels, none, none, none, none, none, none)
+        vectors = [made.vector(words) for words in texts]
+        order = np.argsort([found[weights.argmax()] if len(found) else -1 for found, weights in vectors], kind="stable")
+        made.ids, made.labels = [ids[i] for i in order], labels[order]
+        vectors = [vectors[i] for i in order]
+        owner = np.repeat(np.arange(len(vectors)), [len(found) for found, _ in vectors])
+        term = np.concatenate([none, *[found for found, _ in vectors]])
+        weight = np.concatenate([np.zeros(0), *[weights for _, weights in vectors]])
+        by_term = np.lexsort((owner, term))
+        term, made.owners, made.held = term[by_term], owner[by_term].astype(np.int64), weight[by_term].astype(np.float32)
+        block = made.owners // BLOCK
+        starts = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+        made.run_starts, made.run_blocks = np.append(starts, len(term)), block[starts]
+        made.term_runs = np.searchsorted(term[starts], np.arange(len(terms) + 1))
+        made.largest = np.maximum.reduceat(made.held, starts) if len(starts) else made.held
+        made.calibrate([texts[i] for i in order])
         return made
 
     def vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,28 +106,43 @@ class Examples:
         weights = (1 + np.log(counts)) * self.idf[found]
         return found, weights / max(np.linalg.norm(weights), 1e-9)
 
+    def scores(self, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these runs, with a weight each, add to every example's cosine."""
+        places, lengths = run_places(self.run_starts, runs)
+        added = np.repeat(weights, lengths)
+        added *= self.held.take(places)
+        return np.bincount(self.owners.take(places), added, len(self.ids))
+
     def nearest(self, words: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The examples of highest cosine, and their cosines.
 
-        Blocks are scored from the highest possible cosine down, until no other
-        block can hold a nearer example than those found. Ties go to the first.
+        The blocks with the highest possible cosines are scored first, then all
+        others that can hold a nearer example than those found. Ties go to the
+        first in the index, whose order depends on the texts alone.
         """
         found, weights = self.vector(words)
-        bounds = weights @ self.largest[found] if len(found) else np.zeros(1)
+        runs, lengths = run_places(self.term_runs, found)
+        weights, blocks = np.repeat(weights, lengths), self.run_blocks[runs]
+        bounds = np.bincount(blocks, weights * self.largest[runs], -(-len(self.ids) // BLOCK))
+        order = np.argsort(-bounds, kind="stable")
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) >= NEIGHBOURS and bounds[block] < cosines[-1]):
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(found, weights, strict=True):
-                owners, held = self.lists[term]
-                a, b = np.searchsorted(owners, (block * BLOCK, (block + 1) * BLOCK))
-                scores[owners[a:b] - block * BLOCK] += weight * held[a:b]
-            new = np.flatnonzero(scores)
-            new = new[new + block * BLOCK != leave_out]
-            best, cosines = np.append(best, new + block * BLOCK), np.append(cosines, scores[new])
-            order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
+        for some in (order[:FIRST], order[FIRST:]):
+            least = cosines[-1] if len(best) >= NEIGHBOURS else 0.0
+            chosen = np.zeros(len(bounds), bool)
+            # The margin covers what rounding may add to a cosine.
+            chosen[some] = (bounds[some] > 0) & (bounds[some] >= least - 1e-6)
+            if not chosen.any():
+                continue
+            used = chosen[blocks]
+            scores = self.scores(runs[used], weights[used])
+            if leave_out >= 0:
+                scores[leave_out] = 0
+            if len(scores) > NEIGHBOURS:
+                least = max(least, np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS])
+            new = np.flatnonzero((scores > 0) & (scores >= least))
+            best, cosines = np.append(best, new), np.append(cosines, scores[new])
+            first = np.lexsort((best, -cosines))[:NEIGHBOURS]
+            best, cosines = best[first], cosines[first]
         return best, cosines
 
     def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
@@ -112,7 +155,8 @@ class Examples:
         near = [self.nearest(words, i) for i, words in enumerate(texts)]
         lone = np.array([not len(n) for n, _ in near], bool)
         # Without evidence no text counts as toxic, however few examples there are.
-        self.without = min(0.49, (self.labels[lone].sum() + 0.5) / (lone.sum() + 1))
+        usual = self.labels.mean() if len(self.labels) else 0.5
+        self.without = float(min(0.49, (self.labels[lone].sum() + usual) / (lone.sum() + 1)))
         votes = np.array([self.vote(*n) for n in near if len(n[0])])
         order = np.argsort(votes, kind="stable")
         steps: list[list[float]] = []  # vote, toxic, count: pooled until the rates rise
@@ -137,20 +181,20 @@ class Examples:
 def learn(docs: DataFrame, labels: DataFrame, chosen: Column) -> Examples:
     """Index examples: at most 6000 different labelled texts among the rows that ``chosen`` allows.
 
-    ``labels`` has doc_id and toxic. The examples are those whose hashed ids are
-    smallest. How rare each term is gets counted over all documents.
+    ``labels`` has doc_id and toxic. The examples are those whose texts have the
+    smallest hashes. How rare each term is gets counted over all documents.
     """
     known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     some = docs.filter(chosen).select("doc_id", F.xxhash64("text").alias("hash")).join(known, "doc_id")
     some = some.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    some = some.orderBy(F.xxhash64("doc_id")).limit(EXAMPLES).select("doc_id", "toxic", "hash")
+    some = some.orderBy("hash").limit(EXAMPLES).select("doc_id", "toxic", "hash")
     picked = docs.join(F.broadcast(some), "doc_id").filter(F.xxhash64("text") == F.col("hash"))
-    rows = sorted({r["doc_id"]: r for r in picked.select("doc_id", "toxic", "text").collect()}.values(), key=lambda r: str(r["doc_id"]))
+    rows = sorted({r["hash"]: r for r in picked.select("doc_id", "toxic", "text", "hash").collect()}.values(), key=lambda r: r["hash"])
     texts = word_hashes([r["text"] for r in rows], letters_only=True)
     marks = np.array([float(r["toxic"]) for r in rows])
-    terms = choose_terms(texts, marks)
+    terms, telling = weigh_terms(texts, marks)
     held = document_counts(docs, terms)
-    idf = np.log((1 + held[-1]) / (1 + held[:-1])) + 1
+    idf = telling * (np.log((1 + held[-1]) / (1 + held[:-1])) + 1)
     return Examples.index(terms, idf, [r["doc_id"] for r in rows], marks, texts)
 
 
@@ -183,8 +227,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Score every whole text: doc_id, held_out, score, predicted and evidence.
 
     The score is a probability; evidence holds the ids of the nearest examples.
-    A text without any telling word, an empty or a null one too, gets the rate
-    of such examples, but less than 0.5, and no evidence.
+    Every word counts, those on which labels clearly depend the most. A text
+    that shares no word with any example, an empty or a null one too, gets the
+    rate of such examples, but less than 0.5, and no evidence. Rows with equal
+    texts get equal scores.
     """
     docs = id_and_text(docs, id_col, text_col)
     examples = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, ~held_out(F.col("doc_id"))))

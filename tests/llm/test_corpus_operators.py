@@ -277,6 +277,7 @@ def test_toxicity_on_held_out_documents(spark):
     rows = [r for r in toxicity.score_toxicity(table(spark, texts), labels).collect() if r.held_out]
     assert len(rows) > 80 and np.mean([r.predicted == marks[r.doc_id] for r in rows]) > 0.97
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 0 for r in rows)
+    assert all(r.evidence for r in rows)  # texts without an insult have nearest examples, too
 
 
 def test_nearest_examples_are_exact():
