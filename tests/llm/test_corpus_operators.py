@@ -163,6 +163,8 @@ def test_jaccard_join_equals_comparing_all(spark, monkeypatch, piece):
         for _ in range(rng.choice((0, 1, 2, 3))):
             words[rng.randrange(len(words))] = rng.choice(VOCABULARY)
         texts.append(" ".join(words))
+    grown = prose(rng, 400).split()
+    texts += [" ".join(grown[:n]) for n in range(60, 400, 9)]  # linked across all sizes, step by step
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(table(spark, texts)).collect()}
     assert got == components(texts)
 
