@@ -17,6 +17,12 @@ def _nearest(links: DataFrame) -> DataFrame:
     return links.join(least, (links["h"] == least["h"]) & (links["u"] == least["w"])).select("u", "v", "m")
 
 
+def _two_links(links: DataFrame, one: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+    """Two links (u, v) for each row, from the columns named; a union would compute the rows twice."""
+    pairs = [F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in (one, other)]
+    return links.select(F.inline(F.array(*pairs)))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node: columns node and component, its smallest node.
 
@@ -29,11 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u != v").distinct()
     before = None
     while True:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = _two_links(links, ("u", "v"), ("v", "u"))
         large = _nearest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        near = _nearest(large)
-        small = near.select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = small.unionByName(near.select("u", F.col("m").alias("v")))
+        small = _two_links(_nearest(large), ("v", "m"), ("u", "m"))
         links = stored(small.filter("u != v").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == before:
