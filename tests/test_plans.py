@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from lakeward import jobs
 from lakeward.operators.ordinal import with_ordinal
+from lakeward.plans.bronze import compare_latest_versions, stored_versions
+from lakeward.plans.silver import latest_versions
+from lakeward.plans.staging import typed_rows
 from lakeward.plans.warehouse import warehouse_for
 from lakeward.sources.feed import read_extract_records
-from tests.conftest import data_dir
+from tests.conftest import data_dir, record, staged
 
 SMALLEST = os.path.join(data_dir(), "sf0.001")
 
@@ -48,3 +51,17 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     w = warehouse_for(spark, SMALLEST)
     plan = executed(w.gold.fact.where(F.col("order_date_key") >= 20240101).select("sales"))
     assert "ReadSchema: struct<order_date_key:int,sales:decimal(18,4)>" in plan
+
+
+def test_latest_comparison_shuffles_records_once(spark):
+    files = [("f1", "2023-01-09T03:00:00", [record()]), ("f2", "2023-01-16T03:00:00", [record(sales="5")])]
+    versions = compare_latest_versions(typed_rows(staged(spark, files)))
+    assert executed(versions).count("Exchange ") == 1
+
+
+def test_versions_are_shuffled_before_they_are_sorted(spark):
+    typed = typed_rows(staged(spark, [("f1", "2023-01-09T03:00:00", [record(), record(sales="5")])]))
+    for rows in (stored_versions(typed), latest_versions(typed.withColumn("bronze_id", F.col("record_no")))):
+        plan = executed(rows)
+        below = plan[plan.index("Exchange "):]
+        assert plan.count("Exchange ") == 1 and "Sort" not in below and "Aggregate" not in below
