@@ -1,12 +1,13 @@
 """Plan shape: work stays in the JVM, global orders avoid one task, scans are pruned."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from lakeward import jobs
 from lakeward.operators.ordinal import with_ordinal
-from lakeward.plans.bronze import compare_latest_versions, stored_versions
+from lakeward.plans.bronze import build_marked_bronze, compare_latest_versions, stored_versions
 from lakeward.plans.silver import latest_versions
 from lakeward.plans.staging import typed_rows
 from lakeward.plans.warehouse import warehouse_for
@@ -59,9 +60,23 @@ def test_latest_comparison_shuffles_records_once(spark):
     assert executed(versions).count("Exchange ") == 1
 
 
+def test_a_single_large_scan_is_spread_without_sorting_it(spark):
+    plan = executed(read_extract_records(spark, SMALLEST))
+    assert "hashpartitioning(file_name" in plan and "RoundRobin" not in plan
+
+
 def test_versions_are_shuffled_before_they_are_sorted(spark):
     typed = typed_rows(staged(spark, [("f1", "2023-01-09T03:00:00", [record(), record(sales="5")])]))
     for rows in (stored_versions(typed), latest_versions(typed.withColumn("bronze_id", F.col("record_no")))):
         plan = executed(rows)
         below = plan[plan.index("Exchange "):]
         assert plan.count("Exchange ") == 1 and "Sort" not in below and "Aggregate" not in below
+
+
+def test_marked_bronze_marks_the_last_version_of_each_line(spark):
+    files = [("f1", "2023-01-09T03:00:00", [record(sales="120"), record(sales="100"), record(row_id="2")]),
+             ("f2", "2023-01-16T03:00:00", [record(sales="7"), record(row_id="2")])]
+    marked = build_marked_bronze(typed_rows(staged(spark, files)), dt.datetime(2024, 1, 1))
+    got = marked.where("is_latest").select("bronze_id", "row_id", "sales")
+    assert sorted(got.collect()) == sorted(latest_versions(marked).select("bronze_id", "row_id", "sales").collect())
+    assert marked.count() == 4 and got.count() == 2
