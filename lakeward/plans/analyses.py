@@ -58,22 +58,42 @@ def products_bought_together(gold: Gold) -> DataFrame:
     return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def _levels(held: Column, sides: list[str]) -> Column:
+    """The places of an array of side values in all levels of a cube, each once; null stands for all values."""
+    def level(number: int) -> Column:
+        return F.transform(held, lambda h: F.struct(F.lit(number).alias("level"), *[
+            F.when(F.lit(bool(number >> i & 1)), h[c]).alias(c) for i, c in enumerate(sides)]))
+
+    levels = [level(number) for number in range(2 ** len(sides))]
+    return F.array_distinct(F.flatten(F.array(*levels)))
+
+
 def sales_cube(gold: Gold) -> DataFrame:
     """Sales with every subtotal over order year, region, category and segment; null stands for all values.
 
-    Lines are first added up per order and customer, so that fewer rows go into the sixteen levels.
+    The few combinations in which an order or a customer occurs are gathered
+    first. Each then counts once wherever it belongs, so that no task holds the
+    orders and customers of all sixteen levels at a time.
     """
     sides = ["order_year", "region", "category", "segment"]
     lines = (gold.fact.join(gold.location.select("location_key", "region"), "location_key")
              .join(gold.product.select("product_key", "category"), "product_key")
              .join(gold.customer.select("customer_key", "segment", "customer_id"), "customer_key")
-             .withColumn("order_year", (F.col("order_date_key") / 10_000).cast("int")))
-    orders = lines.groupBy(*sides, "order_number", "customer_id").agg(
-        F.count("*").alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
-    return orders.cube(*sides).agg(
-        F.sum("lines").alias("lines"), F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("sales").cast(MONEY).alias("total_sales"), F.sum("profit").cast(MONEY).alias("total_profit"))
+             .select(F.struct((F.col("order_date_key") / 10_000).cast("int").alias("order_year"), *sides[1:]).alias("side"),
+                     "order_number", "customer_id", "sales", "profit"))
+
+    def distinct(member: str, name: str) -> DataFrame:
+        held = lines.where(F.col(member).isNotNull()).select(member, "side").distinct()
+        held = held.groupBy(member).agg(F.collect_set("side").alias("held"))
+        return held.select(F.explode(_levels(F.col("held"), sides)).alias("of")).groupBy("of").agg(F.count("*").alias(name))
+
+    cells = lines.groupBy("side").agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    totals = cells.withColumn("at", F.explode(_levels(F.array("side"), sides))).groupBy("at").agg(
+        F.sum("lines").alias("lines"), F.sum("sales").cast(MONEY).alias("total_sales"), F.sum("profit").cast(MONEY).alias("total_profit"))
+    for member, name in (("order_number", "orders"), ("customer_id", "customers")):
+        totals = totals.join(distinct(member, name), F.col("at").eqNullSafe(F.col("of")), "left").drop("of")
+    return totals.select(*[F.col("at")[c].alias(c) for c in sides], "lines", F.coalesce("orders", F.lit(0)).alias("orders"),
+                         F.coalesce("customers", F.lit(0)).alias("customers"), "total_sales", "total_profit")
 
 
 def customer_cohort_retention(gold: Gold) -> DataFrame:

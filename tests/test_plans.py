@@ -80,3 +80,7 @@ def test_marked_bronze_marks_the_last_version_of_each_line(spark):
     got = marked.where("is_latest").select("bronze_id", "row_id", "sales")
     assert sorted(got.collect()) == sorted(latest_versions(marked).select("bronze_id", "row_id", "sales").collect())
     assert marked.count() == 4 and got.count() == 2
+
+
+def test_sales_cube_does_not_repeat_every_order_in_every_level(spark):
+    assert "Expand" not in executed(jobs.sales_cube(spark, SMALLEST))
