@@ -183,10 +183,10 @@ def monthly_sales_restatements(records: DataFrame, bronze: DataFrame) -> DataFra
     """
     arrival = F.trunc(utc_date(F.col("received_at")), "month")
     months = [row[0] for row in records.select(arrival.alias("at")).distinct().orderBy("at").collect()]  # calendar months
-    versions = bronze.select("bronze_id", F.trunc(utc_date(F.col("source_received_at")), "month").alias("at"), *BUSINESS_COLUMNS)
-    after = latest_per_key(versions, ["row_id", "at"], "bronze_id")
     line = F.when(all_pass(silver_plan.silver_rules()), F.struct(F.trunc("order_date", "month").alias("month"), "sales", "profit"))
-    both = with_neighbor(after.select("row_id", "at", line.alias("line")), ["row_id"], ["at"], ["line"], "before_")
+    versions = bronze.select("bronze_id", F.trunc(utc_date(F.col("source_received_at")), "month").alias("at"), "row_id", line.alias("line"))
+    after = latest_per_key(versions, ["row_id", "at"], "bronze_id").drop("bronze_id")
+    both = with_neighbor(after, ["row_id"], ["at"], ["line"], "before_")
     moves = None
     for side, sign in (("line", 1), ("before_line", -1)):
         part = both.where(F.col(side).isNotNull()).select(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeward import jobs
 from lakeward.operators.ordinal import with_ordinal
+from lakeward.operators.versions import latest_per_key
+from lakeward.plans import analyses
 from lakeward.plans.bronze import build_marked_bronze, compare_latest_versions, stored_versions
 from lakeward.plans.silver import latest_versions
 from lakeward.plans.staging import typed_rows
@@ -84,3 +86,10 @@ def test_marked_bronze_marks_the_last_version_of_each_line(spark):
 
 def test_sales_cube_does_not_repeat_every_order_in_every_level(spark):
     assert "Expand" not in executed(jobs.sales_cube(spark, SMALLEST))
+
+
+def test_restatements_look_for_latest_versions_among_narrow_rows(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(analyses, "latest_per_key", lambda df, *rest: seen.append(df.columns) or latest_per_key(df, *rest))
+    jobs.monthly_sales_restatements(spark, SMALLEST)
+    assert seen == [["bronze_id", "at", "row_id", "line"]]
