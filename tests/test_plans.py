@@ -93,3 +93,8 @@ def test_restatements_look_for_latest_versions_among_narrow_rows(spark, monkeypa
     monkeypatch.setattr(analyses, "latest_per_key", lambda df, *rest: seen.append(df.columns) or latest_per_key(df, *rest))
     jobs.monthly_sales_restatements(spark, SMALLEST)
     assert seen == [["bronze_id", "at", "row_id", "line"]]
+
+
+def test_batch_summary_shuffles_no_whole_versions(spark):
+    exchanges = [line for line in executed(jobs.batch_load_summary(spark, SMALLEST)).splitlines() if "Exchange hash" in line]
+    assert exchanges and not any("product_name" in line for line in exchanges)
