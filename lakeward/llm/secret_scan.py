@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from lakeward.llm.frames import id_and_text, read_documents, text_groups
+from lakeward.llm.frames import id_and_text, read_documents, stored, text_groups
 
 #: The rules by kind, each with the least length of the given group (0: the whole match).
 RULES = {
@@ -29,8 +30,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 ORDINARY = re.compile(r"[0-9.-]+|[A-Za-z0-9._%+-]*@?[a-z0-9-]+(\.[a-z]+)+")
 #: Characters before a candidate, and in all, that the network sees.
 BEFORE, WIDTH = 24, 64
-#: Documents and candidates that the network learns from, at most.
-SAMPLE_DOCUMENTS, SAMPLE = 4000, 6000
+#: Candidates that train one copy of the network.
+SHARE = 50_000
 #: The share of labelled secrets that the threshold must find.
 RECALL = 0.95
 FILTERS, SPAN, TRAITS = 24, 5, 10
@@ -103,24 +104,30 @@ class CharacterNetwork:
         parts = [self._forward(codes[i : i + 2048])[-1] for i in range(0, len(codes), 2048)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, rounds: int = 12, seed: int = 7) -> None:
-        """Learn by Adam on small batches, then set the threshold on a fifth that was held back.
+    def weights(self) -> list[np.ndarray]:
+        """All that is learned, apart from the threshold."""
+        return [self.filters, self.offsets, self.output, self.bias]
 
-        The threshold is 0.5, or higher if ordinary text needs it, but never so
-        high that it finds less than 95 % of the held-back secrets.
+    def fit(self, codes: np.ndarray, labels: np.ndarray, seed: int = 7) -> bool:
+        """Learn from all candidates by Adam on small batches; False if they are all secrets, or none is.
+
+        Secrets are rare. Each batch has 16 of them for 64 others, and they weigh
+        as much as those. Few candidates are gone through up to 12 times.
         """
         rng = np.random.default_rng(seed)
-        order = rng.permutation(len(labels))
-        held, used = order[: len(order) // 5], order[len(order) // 5 :]
-        if not 0 < labels[used].sum() < len(used) or not labels[held].any():
-            return
-        weights = [self.filters, self.offsets, self.output, self.bias]
+        secrets, others = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+        if not len(secrets) or not len(others):
+            return False
+        batches = max(-(-len(others) // 64), -(-len(secrets) // 16))
+        importance = np.repeat(np.array([4, 1], np.float32), [16, 64]) / 128
+        weights = self.weights()
         means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
         step = 0
-        for _ in range(rounds):
-            for batch in np.array_split(rng.permutation(used), max(1, len(used) // 64)):
+        for _ in range(min(12, max(1, 900 // batches))):
+            dealt = [np.resize(rng.permutation(x), (batches, n)) for x, n in ((secrets, 16), (others, 64))]
+            for batch in np.concatenate(dealt, axis=1):
                 runs, active, pooled, found = self._forward(codes[batch])
-                error = ((found - labels[batch]) / len(batch)).astype(np.float32)
+                error = ((found - labels[batch]) * importance).astype(np.float32)
                 back = error[:, None] * self.output
                 grown = np.repeat(back[:, None, FILTERS:] / active.shape[1], active.shape[1], axis=1)
                 rows, columns = np.ogrid[: len(batch), :FILTERS]
@@ -132,10 +139,7 @@ class CharacterNetwork:
                     mean += 0.1 * (slope - mean)
                     square += 0.001 * (slope**2 - square)
                     w -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        scores = self.predict(codes[held])
-        secrets, others = (np.sort(scores[labels[held] == label]) for label in (1, 0))
-        clear = float(others[int(0.999 * len(others))]) if len(others) else 0.0
-        self.threshold = min(max(0.5, clear), float(secrets[int((1 - RECALL) * len(secrets))]))
+        return True
 
 
 def _overlaps(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
@@ -159,9 +163,17 @@ def labelled_candidates(text: str) -> Iterator[tuple[np.ndarray, int]]:
             yield windows(match[0].upper(), [(0, len(match[0]))])[0], int(secret)
 
 
+def _codes(windows_of: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(windows_of), np.uint8).reshape(-1, 2, WIDTH)
+
+
 def learn(docs: DataFrame) -> CharacterNetwork:
-    """Train on candidates of at most 2000 documents with findings and 2000 others, those of the smallest hashes."""
-    likely = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA")
+    """Train on the distinct labelled candidates of all texts.
+
+    They are dealt out in shares. Each share trains a copy of the network, and
+    the network is the mean of the copies. A fifth of the candidates is held
+    back and sets the threshold.
+    """
     arrow = pa.schema([("window", pa.binary()), ("label", pa.int32())])
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,20 +181,52 @@ def learn(docs: DataFrame) -> CharacterNetwork:
             rows = [x for text in batch.column("text").to_pylist() for x in labelled_candidates(text)]
             yield pa.RecordBatch.from_pydict({"window": [w.tobytes() for w, _ in rows], "label": [y for _, y in rows]}, arrow)
 
-    order = F.xxhash64("text")
-    half = SAMPLE_DOCUMENTS // 2
-    hashes = docs.select(order.alias("hash"), likely.alias("likely")).distinct()
-    picked = hashes.filter("likely").orderBy("hash").limit(half).unionByName(hashes.filter("not likely").orderBy("hash").limit(half))
-    some = docs.withColumn("hash", order).join(F.broadcast(picked), "hash").select("hash", "text").dropDuplicates(["hash"])
-    windows_of = some.select("text").mapInArrow(labelled, "window binary, label int").distinct()
-    network = CharacterNetwork()
-    rows = [r for label in (0, 1) for r in windows_of.filter(F.col("label") == label).orderBy(F.xxhash64("window")).limit(SAMPLE // 2).collect()]
-    if rows:
-        codes = np.stack([np.frombuffer(r["window"], np.uint8).reshape(2, WIDTH) for r in rows])
-        network.fit(codes, np.array([r["label"] for r in rows]))
+    def trained(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, network = rows.sort_values(["window", "label"]), CharacterNetwork()
+        learned = network.fit(_codes(rows["window"]), rows["label"].to_numpy())
+        return pd.DataFrame({"weights": [np.concatenate([w.ravel() for w in network.weights()])] if learned else []})
+
+    found = stored(docs.select("text").mapInArrow(labelled, "window binary, label int").distinct())
+    place = F.xxhash64("window")
+    used = found.filter(F.pmod(place, F.lit(5)) > 0)
+    shares = max(1, used.count() // SHARE)
+    copies = used.groupBy(F.pmod(F.xxhash64("window", F.lit(1)), F.lit(shares))).applyInPandas(trained, "weights array<float>")
+    mean = copies.select(F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(F.avg("weight").alias("weight"))
+    network, at = CharacterNetwork(), 0
+    learned = np.array([r["weight"] for r in mean.orderBy("at").collect()], np.float32)  # as many as the network has weights
+    if len(learned):
+        for weights in network.weights():
+            weights[...] = learned[at : at + weights.size].reshape(weights.shape)
+            at += weights.size
+        set_threshold(network, found.filter(F.pmod(place, F.lit(5)) == 0))
     return network
 
 
+def set_threshold(network: CharacterNetwork, held: DataFrame) -> None:
+    """Set the threshold on candidates that the network hasn't learned from.
+
+    It is 0.5, or higher if ordinary text needs it, but never so high that it
+    finds less than 95 % of these secrets. Without any secret, nothing reaches it.
+    """
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = network.predict(_codes(batch.column("window").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array((scores * 10_000).astype(np.int32))], ["label", "score"])
+
+    counts = held.mapInArrow(scored, "label int, score int").groupBy("label", "score").count()
+    rows = sorted((r["label"], r["score"], r["count"]) for r in counts.collect())  # 20,002 at most
+
+    def score_at(label: int, share: float) -> float | None:
+        scores, held_by = np.array([r[1:] for r in rows if r[0] == label] or np.zeros((0, 2)), np.int64).T
+        below = np.cumsum(held_by)
+        return float(scores[np.searchsorted(below, int(share * below[-1]), "right")]) / 10_000 if len(below) else None
+
+    secret, clear = score_at(1, 1 - RECALL), score_at(0, 0.999)
+    if secret is not None:
+        network.threshold = min(max(0.5, clear or 0.0), secret)
+
+
 def _joined(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 

@@ -344,3 +344,13 @@ def test_secrets_by_rules_and_by_the_network(spark):
     assert all((got[i].n_assign, got[i].n_hex) == (1, 1) for i in range(300))
     kinds = Counter(s.split(":")[0] for i in range(300, 600) for s in got[i].spans.split(",") if s)
     assert not kinds and got[600].spans.startswith("learned:")
+
+
+def test_the_network_learns_from_every_text(spark):
+    rng = random.Random(14)
+    # Made-up keys.
+    texts = [f'{prose(rng, 3)} token = "{rng.getrandbits(160):040x}" plentifullylongword' for _ in range(2100)]
+    docs = table(spark, texts).select("text", F.xxhash64("text").alias("order"))
+    last = docs.agg(F.max("order")).first()[0]
+    whole, less = (secret_scan.learn(d) for d in (docs, docs.filter(F.col("order") < last)))
+    assert whole.threshold < 1 and not np.array_equal(whole.filters, less.filters)
