@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from lakeward import jobs
 from lakeward.operators.ordinal import with_ordinal
-from lakeward.operators.versions import latest_per_key
+from lakeward.operators.versions import latest_per_key, new_versions
 from lakeward.plans import analyses
-from lakeward.plans.bronze import build_marked_bronze, compare_latest_versions, stored_versions
+from lakeward.plans.bronze import ARRIVAL, build_marked_bronze, compare_latest_versions, stored_versions
 from lakeward.plans.silver import latest_versions
 from lakeward.plans.staging import typed_rows
 from lakeward.plans.warehouse import warehouse_for
+from lakeward.schemas import BUSINESS_COLUMNS, TEXT_COLUMNS
 from lakeward.sources.feed import read_extract_records
 from tests.conftest import data_dir, record, staged
 
@@ -98,3 +99,11 @@ def test_restatements_look_for_latest_versions_among_narrow_rows(spark, monkeypa
 def test_batch_summary_shuffles_no_whole_versions(spark):
     exchanges = [line for line in executed(jobs.batch_load_summary(spark, SMALLEST)).splitlines() if "Exchange hash" in line]
     assert exchanges and not any("product_name" in line for line in exchanges)
+
+
+def test_new_versions_are_compared_without_a_join_on_all_columns(spark):
+    old, new = (typed_rows(staged(spark, [(name, at, rows)])) for name, at, rows in (
+        ("f1", "2023-01-09T03:00:00", [record()]), ("f2", "2023-01-16T03:00:00", [record(), record(sales="5")])))
+    found = new_versions(new, old, BUSINESS_COLUMNS, TEXT_COLUMNS, ARRIVAL)
+    assert [int(r["sales"]) for r in found.collect()] == [5]
+    assert "LeftAnti" not in executed(found)
