@@ -184,7 +184,7 @@ def learn(docs: DataFrame) -> CharacterNetwork:
     def trained(rows: pd.DataFrame) -> pd.DataFrame:
         rows, network = rows.sort_values(["window", "label"]), CharacterNetwork()
         learned = network.fit(_codes(rows["window"]), rows["label"].to_numpy())
-        return pd.DataFrame({"weights": [np.concatenate([w.ravel() for w in network.weights()])] if learned else []})
+        return pd.DataFrame({"weights": [np.concatenate([w.ravel() for w in network.weights()])] if learned else []}, dtype=object)
 
     found = stored(docs.select("text").mapInArrow(labelled, "window binary, label int").distinct())
     place = F.xxhash64("window")
