@@ -211,11 +211,8 @@ def document_counts(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"block": [0], "part": [part], "data": [total.tobytes()]}, arrow)
 
     arrow = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("data", pa.binary())])
-    empty = docs.sparkSession.range(1).select(
-        F.lit(0).alias("block"), F.lit(0).alias("part"), F.lit(bytes(8 * len(terms) + 8)).alias("data")
-    )
     blocks = docs.select("doc_id", "text").mapInArrow(counted, "block int, part int, data binary")
-    return merge_blocks(blocks.unionByName(empty), "int64", np.add)
+    return merge_blocks(blocks, "int64", np.add, len(terms) + 1)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lakeward.llm import (
     byte_bpe,
+    components as components_of_links,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -26,6 +27,7 @@ from lakeward.llm import (
     token_files,
     toxicity,
 )
+from lakeward.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, row string, hash int, key string"  # the last three clash with operators' own names
 ODD = [None, "", " \n\t ", "a", "É é 中文 😀", "x" * 50_000, "1 " * 5_000, "it's  done \n\n\n now ", "a\x1cb \x85c"]
@@ -169,6 +171,25 @@ def test_jaccard_join_equals_comparing_all(spark, monkeypatch, piece):
     assert got == components(texts)
 
 
+def test_components_of_any_graph_and_no_rounds_for_finished_ones(spark, monkeypatch):
+    rng = random.Random(8)
+    links = [(rng.randrange(-150, 150), rng.randrange(-150, 150)) for _ in range(140)] + [(i, i + 1) for i in range(200, 260)]
+    root = {n: n for link in links if link[0] != link[1] for n in link}
+    for a, b in links:
+        if a != b:
+            old, new = max(root[a], root[b]), min(root[a], root[b])
+            root = {n: new if r == old else r for n, r in root.items()}
+    found = connected_components(spark.createDataFrame(links, "node long, hub long")).collect()
+    assert sorted(map(tuple, found)) == sorted(root.items())
+
+    def no_round(df):
+        raise AssertionError("every node leads to its smallest one already")
+
+    monkeypatch.setattr(components_of_links, "stored", no_round)
+    stars = connected_components(spark.createDataFrame([(3, 1), (1, 4), (9, 7)], "node long, hub long")).collect()
+    assert sorted(map(tuple, stars)) == [(1, 1), (3, 1), (4, 1), (7, 7), (9, 7)]
+
+
 def test_repeated_passages_go_from_all_but_the_first(spark):
     rng = random.Random(6)
     passage = [prose(rng, 12) for _ in range(40)]
