@@ -79,20 +79,24 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rules: list[np.ndarray] = []
     made = 0
     while len(ids) > 1:
-        pair = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
-        bucket = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32)
+        pair = ids[:-1].astype(np.uint64)
+        pair <<= np.uint64(32)
+        pair |= ids[1:]
+        bucket = pair * np.uint64(0x9E3779B97F4A7C15)
+        bucket >>= np.uint64(44)
+        bucket = bucket.view(np.int64)
         least = max(2, len(ids) // FREQUENT)
         often = np.flatnonzero((np.bincount(bucket, minlength=1 << 20) >= least)[bucket])
         found, which, counts = np.unique(pair[often], return_inverse=True, return_counts=True)
         if not len(found) or counts.max() < least:
             break
         order = np.argsort(-counts, kind="stable")[: int((counts >= least).sum())]
-        place = np.full(len(found), -1)
+        place = np.full(len(found), len(order), np.int32)
         place[order] = np.arange(len(order))
-        rank = np.full(len(ids) + 1, len(order), np.int64)  # of the pair at each place; one more stands before the first
-        rank[1 + often] = np.where(place[which] < 0, len(order), place[which])
-        taken = _apart(rank)
-        used, new = np.unique(rank[1:][taken], return_inverse=True)
+        ranks = place[which]
+        some = ranks < len(order)
+        taken, ranks = _apart(often[some], ranks[some], len(order), len(ids))
+        used, new = np.unique(ranks, return_inverse=True)
         kept = np.ones(len(ids), bool)
         kept[taken + 1] = False
         pairs = found[order[used]]
@@ -108,25 +112,26 @@ def _first_rule(ids: np.ndarray) -> int:
     return max(1 << 16, 1 << int(ids.max(initial=0)).bit_length())
 
 
-def _apart(rank: np.ndarray) -> np.ndarray:
-    """Places of pairs to replace, no two of them next to each other.
+def _apart(places: np.ndarray, ranks: np.ndarray, none: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of pairs to replace, no two of them next to each other, and their ranks.
 
+    ``places`` are those of frequent pairs among ``size`` ids; any other pair has rank ``none``.
     A pair goes before its neighbours if it ranks lower than both. In a run of
     one id, every second pair goes.
     """
-    none = rank.max()
-    own, left = rank[1:], rank[:-1]
-    right = np.append(own[1:], none)
-    same = np.flatnonzero((own < none) & (own == left))
-    low = (own < none) & (own < left) & (own <= right)
+    rank = np.full(size + 1, none, np.int32)  # one more stands before the first
+    rank[1 + places] = ranks
+    left, right = rank[places], rank[2 + places]
+    low = ranks < left
+    same = np.flatnonzero(ranks == left)
     if len(same):  # overlapping places of one pair: count from the start of their run
-        run = np.arange(len(own))
-        run[same] = 0
-        run = np.maximum.accumulate(run)
-        step = np.arange(len(own)) - run
-        low |= (own < none) & (own == left) & (step % 2 == 0) & (own <= right)
+        at = np.arange(len(same))
+        starts = np.diff(places[same], prepend=-2) > 1
+        low[same] = (at - np.maximum.accumulate(np.where(starts, at, 0))) % 2 == 1
+    low &= ranks <= right
     taken = np.flatnonzero(low)
-    return taken[np.diff(taken, prepend=-2) > 1]
+    taken = taken[np.diff(places[taken], prepend=-2) > 1]
+    return places[taken], ranks[taken]
 
 
 def expansion_lengths(first: int, rules: np.ndarray) -> np.ndarray:
