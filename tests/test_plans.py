@@ -2,14 +2,16 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from lakeward import jobs
+from lakeward.operators import versions
 from lakeward.operators.ordinal import with_ordinal
 from lakeward.operators.versions import latest_per_key, new_versions
-from lakeward.plans import analyses
-from lakeward.plans.bronze import ARRIVAL, build_marked_bronze, compare_latest_versions, stored_versions
+from lakeward.plans import analyses, bronze
+from lakeward.plans.bronze import ARRIVAL, build_bronze, build_marked_bronze, compare_latest_versions, stored_versions
 from lakeward.plans.silver import latest_versions
 from lakeward.plans.staging import typed_rows
 from lakeward.plans.warehouse import warehouse_for
@@ -85,6 +87,19 @@ def test_marked_bronze_marks_the_last_version_of_each_line(spark):
     assert marked.count() == 4 and got.count() == 2
 
 
+def test_versions_are_numbered_without_moving_whole_records(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(bronze, "with_ordinal", lambda df, *rest, **more: seen.append(df.columns) or with_ordinal(df, *rest, **more))
+    files = [(f"f{n}", f"2023-01-{n:02}T03:00:00", [record(row_id=str(line), sales=str(sales)) for line in (2, 1) for sales in (n, 30 - n, 7)])
+             for n in (20, 9, 12)]
+    typed, at = typed_rows(staged(spark, files)), dt.datetime(2024, 1, 1)
+    monkeypatch.setattr(versions, "TASK_RECORDS", 1)
+    marked = build_marked_bronze(typed, at)
+    assert seen == [["row_id", "received_at", "file_name"]]
+    assert re.search(r"hashpartitioning\(row_id#\d+, 18\)", executed(marked))
+    assert sorted(marked.drop("is_latest").collect()) == sorted(build_bronze(typed, at).collect())
+
+
 def test_sales_cube_does_not_repeat_every_order_in_every_level(spark):
     assert "Expand" not in executed(jobs.sales_cube(spark, SMALLEST))
 
