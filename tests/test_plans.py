@@ -10,9 +10,9 @@ from lakeward import jobs
 from lakeward.operators import versions
 from lakeward.operators.ordinal import with_ordinal
 from lakeward.operators.versions import latest_per_key, new_versions
-from lakeward.plans import analyses, bronze
+from lakeward.plans import analyses, bronze, gold
 from lakeward.plans.bronze import ARRIVAL, build_bronze, build_marked_bronze, compare_latest_versions, stored_versions
-from lakeward.plans.silver import latest_versions
+from lakeward.plans.silver import latest_versions, refine
 from lakeward.plans.staging import typed_rows
 from lakeward.plans.warehouse import warehouse_for
 from lakeward.schemas import BUSINESS_COLUMNS, TEXT_COLUMNS
@@ -100,6 +100,20 @@ def test_versions_are_numbered_without_moving_whole_records(spark, monkeypatch):
     assert sorted(marked.drop("is_latest").collect()) == sorted(build_bronze(typed, at).collect())
 
 
+def test_lines_are_shuffled_to_dimensions_without_names(spark):
+    silver = refine(latest_versions(typed_rows(staged(spark, [("f1", "2023-01-09T03:00:00", [record()])])).withColumn("bronze_id", F.lit(1))))
+    dims = [build(silver) for build in (gold.dim_customer, gold.dim_product, gold.dim_location)]
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = gold.fact_sales(silver, *dims)
+        exchanges = [line for line in executed(fact).splitlines() if "Exchange hash" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert exchanges and not any("product_name" in line or "customer_name" in line for line in exchanges)
+    assert fact.select("customer_key", "product_key", "location_key").first() == (1, 1, 1)
+
+
 def test_sales_cube_does_not_repeat_every_order_in_every_level(spark):
     assert "Expand" not in executed(jobs.sales_cube(spark, SMALLEST))
 
